@@ -50,5 +50,5 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     The draw is a hash of the row's key and the seed, so the same seed and input
     give the same sample whatever the partitioning or row order.
     """
-    draw = (F.xxhash64(F.col(key), F.lit(seed)) & F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    draw = F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return df.where(draw < F.lit(float(fraction)))

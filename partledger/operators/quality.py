@@ -181,8 +181,13 @@ def fact_violations(orders: DataFrame, components: DataFrame, parts: DataFrame,
     return dup.unionByName(null_uuid).unionByName(lengths).unionByName(refs)
 
 
-def dimension_violations(components: DataFrame, parts: DataFrame, users: DataFrame) -> DataFrame:
-    """Rule breaks of the three dimensions: unique keys and column lengths."""
+def dimension_violations(components: DataFrame, parts: DataFrame, users: DataFrame,
+                         new_components: DataFrame, new_users: DataFrame) -> DataFrame:
+    """Rule breaks of the three dimensions: unique keys, and lengths of the members being added.
+
+    Rows carried over from an earlier load are not re-judged on length: they are
+    already stored and keep their keys.
+    """
     found = [
         duplicate_keys(components, "components", ["component_id"]),
         duplicate_keys(components, "components", ["component_name"]),
@@ -196,8 +201,8 @@ def dimension_violations(components: DataFrame, parts: DataFrame, users: DataFra
         f = f.select(F.concat_ws(" ", F.lit("unique"), "table_name", "key_columns").alias("rule"),
                      F.col("key_value").alias("detail"))
         result = f if result is None else result.unionByName(f)
-    long_comp = components.where(trimmed_length("component_name") > 64).select(
+    long_comp = new_components.where(trimmed_length("component_name") > 64).select(
         F.lit("length components.component_name").alias("rule"), F.col("component_name").alias("detail"))
-    long_user = users.where(trimmed_length("user_name") > 32).select(
+    long_user = new_users.where(trimmed_length("user_name") > 32).select(
         F.lit("length users.user_name").alias("rule"), F.col("user_name").alias("detail"))
     return result.unionByName(long_comp).unionByName(long_user)

@@ -7,7 +7,7 @@ Write discipline, the same in every job:
   shared storage), never to a machine-local path;
 * new content goes to a new versioned folder; rules are checked on the new
   data *before* anything visible changes; only then are the catalog tables
-  pointed at the new folders (``CREATE OR REPLACE TABLE ... LOCATION``), so a
+  pointed at the new folders (``ALTER TABLE ... SET LOCATION``), so a
   stop midway leaves the previous version readable and complete;
 * row counts are observed during the write, not by a second scan.
 """
@@ -156,7 +156,7 @@ def refresh_warehouse(spark: SparkSession, status_log_path: str, messages_path:
     load = WarehouseLoad(inputs, materialize=True)
     components, parts, users = load.components.table, load.parts.table, load.users.table
     orders = load.orders
-    _raise_if_any(quality.dimension_violations(components, parts, users)
+    _raise_if_any(quality.dimension_violations(components, parts, users, load.components.added, load.users.added)
                   .unionByName(quality.fact_violations(orders, components, parts, users)), "refresh")
 
     version_root = f"{warehouse_root}/versions/{_version()}"
@@ -197,7 +197,8 @@ def merge_orders_fact(spark: SparkSession, data_dir: str, warehouse_root: str) -
     written = _write_tables(spark, version_root, {"components": components, "parts": parts, "users": users,
                                                   "orders": merged})
     new = {name: spark.read.parquet(path) for name, (path, _) in written.items()}
-    _raise_if_any(quality.dimension_violations(new["components"], new["parts"], new["users"])
+    _raise_if_any(quality.dimension_violations(new["components"], new["parts"], new["users"],
+                                               load.components.added, load.users.added)
                   .unionByName(quality.fact_violations(new["orders"], new["components"], new["parts"],
                                                        new["users"])), "merge")
     for name, (path, _) in written.items():

@@ -11,9 +11,11 @@ Streaming does for any event-time operator.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -21,6 +23,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from partledger.sources.messages import classify_messages
 from partledger.streaming.messages import message_stream, run_to_end
 
+# The state functions below run in Python workers; shipping them by value means the
+# workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ALERT_OUTPUT = ("order_uuid string, last_status string, last_update timestamp_ntz, "
                 "alerted_at_watermark timestamp_ntz")
 ALERT_STATE = "last_micros long, last_status string, received boolean"
