@@ -51,9 +51,10 @@ def dedupe_payloads(messages: DataFrame) -> DataFrame:
     One aggregation on the payload text; partial aggregation on the map side
     collapses redelivered copies before the shuffle.
     """
-    first = F.min(F.struct("msg_offset", "received_at")).alias("first")
-    return (messages.groupBy("payload").agg(first)
-            .select("first.msg_offset", "first.received_at", "payload"))
+    return messages.groupBy("payload").agg(
+        F.min("msg_offset").alias("msg_offset"),
+        F.min_by("received_at", "msg_offset").alias("received_at"),
+    ).select("msg_offset", "received_at", "payload")
 
 
 def _get(v: Column, name: str) -> Column:
@@ -81,42 +82,41 @@ def classify_messages(deduped: DataFrame) -> DataFrame:
 
     ``records`` is the standardized details: a list of detail objects, one null
     record when details is absent or null, empty for ``[]``.
+
+    Each variant value is inspected once, in its own projection, and the checks
+    read those columns; a message that parses and whose text starts with ``{``
+    is an object, which avoids describing the whole message's schema per row.
     """
-    v = F.try_parse_json(F.col("payload"))
-    parsed = deduped.withColumn("v", v)
+    parsed = deduped.withColumn("v", F.try_parse_json(F.col("payload")))
     v = F.col("v")
-    details = _get(v, "details")
-    details_kind = F.schema_of_variant(details)
+    looked_up = parsed.select(
+        "*",
+        (v.isNotNull() & F.col("payload").rlike(r"^\s*\{")).alias("is_object"),
+        *[_get(v, name).isNull().alias(f"no_{name}") for name in ENVELOPE_FIELDS],
+        F.is_variant_null(_get(v, "datetime")).alias("datetime_is_null"),
+        parse_event_time(F.try_variant_get(v, "$.datetime", "string")).alias("status_time"),
+        _get(v, "details").alias("details"),
+    )
+    kinds = looked_up.withColumn("details_kind", F.schema_of_variant("details"))
+    details, kind = F.col("details"), F.col("details_kind")
     as_list = F.try_variant_get(details, "$", "array<variant>")
-    datetime_raw = _get(v, "datetime")
-    datetime_text = F.try_variant_get(v, "$.datetime", "string")
-    status_time = parse_event_time(datetime_text)
-
-    details_is_list = details_kind.startswith("ARRAY") & F.forall(as_list, _is_object)
-    details_ok = details.isNull() | (details_kind == "VOID") | _is_object(details) | F.coalesce(
-        details_is_list, F.lit(False))
-    records = (F.when(details.isNull() | (details_kind == "VOID"),
-                      F.array(F.lit(None).cast("variant")))
-               .when(_is_object(details), F.array(details))
-               .otherwise(as_list))
-    numbers_ok = F.forall(records, lambda r: _record_numbers_ok(r))
-
-    missing = None
-    for name in ENVELOPE_FIELDS:
-        cond = _get(v, name).isNull()
-        missing = cond if missing is None else (missing | cond)
-
-    reason = (F.when(~_is_object(v), F.lit("not_json"))
+    absent_or_null = details.isNull() | (kind == "VOID")
+    is_object = kind.startswith("OBJECT")
+    is_list = F.coalesce(kind.startswith("ARRAY") & F.forall(as_list, _is_object), F.lit(False))
+    standardized = kinds.withColumn(
+        "records",
+        F.when(absent_or_null, F.array(F.lit(None).cast("variant")))
+        .when(is_object, F.array(details))
+        .when(is_list, as_list))
+    missing = F.col("no_order_uuid") | F.col("no_datetime") | F.col("no_status")
+    numbers_ok = F.coalesce(F.forall("records", _record_numbers_ok), F.lit(True))
+    reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
-              .when(~F.is_variant_null(datetime_raw) & status_time.isNull(), F.lit("bad_datetime"))
-              .when(~details_ok, F.lit("bad_details"))
-              .when(~F.coalesce(numbers_ok, F.lit(True)), F.lit("bad_number")))
-    return parsed.select(
-        "msg_offset", "received_at", "payload", "v",
-        reason.alias("reason"),
-        status_time.alias("status_time"),
-        F.when(details_ok, records).alias("records"),
-    )
+              .when(~F.col("datetime_is_null") & F.col("status_time").isNull(), F.lit("bad_datetime"))
+              .when(F.col("records").isNull(), F.lit("bad_details"))
+              .when(~numbers_ok, F.lit("bad_number")))
+    return standardized.select("msg_offset", "received_at", "payload", "v", reason.alias("reason"),
+                               "status_time", "records")
 
 
 def _record_numbers_ok(record: Column) -> Column:
@@ -127,9 +127,22 @@ def _record_numbers_ok(record: Column) -> Column:
     return F.when(record.isNull(), F.lit(True)).otherwise(ok)
 
 
+def _rows_where(df: DataFrame, condition: Column, *cols: str) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, selected by a generator rather than a filter.
+
+    The validity checks depend on the payload alone, so the optimizer would push a
+    plain filter on them below the payload deduplication, where it runs on every
+    redelivered copy and without shared subexpressions. Exploding a one-element
+    array that is null for rejected rows selects the same rows after the
+    aggregation, in the projection that already holds the parsed message.
+    """
+    kept = F.explode(F.when(condition, F.array(F.struct(*cols)))).alias("kept")
+    return df.select(kept).select("kept.*")
+
+
 def invalid_messages(classified: DataFrame) -> DataFrame:
     """One row per invalid message: its offset and the first reason that rules it out."""
-    return classified.where(F.col("reason").isNotNull()).select("msg_offset", "reason")
+    return _rows_where(classified, F.col("reason").isNotNull(), "msg_offset", "reason")
 
 
 def flatten_messages(classified: DataFrame) -> DataFrame:
@@ -138,10 +151,9 @@ def flatten_messages(classified: DataFrame) -> DataFrame:
     ``element`` is the record's position in a details list, else 0; ``[]`` gives no
     row. Detail numbers written as ``17.0`` become ``17``; text stays as sent.
     """
-    valid = classified.where(F.col("reason").isNull())
-    exploded = valid.select(
+    exploded = classified.select(
         "msg_offset", "v", "status_time",
-        F.posexplode("records").alias("element", "record"))
+        F.posexplode(F.when(F.col("reason").isNull(), F.col("records"))).alias("element", "record"))
     r = F.col("record")
     v = F.col("v")
     return exploded.select(
@@ -171,8 +183,9 @@ def valid_message_headers(messages: DataFrame) -> DataFrame:
     """One row per valid distinct message: offset, received_at, order_uuid, status, status_time."""
     classified = classify_messages(dedupe_payloads(messages))
     v = F.col("v")
-    return classified.where(F.col("reason").isNull()).select(
-        "msg_offset",
+    headers = classified.select(
+        "msg_offset", "reason", "status_time", "received_at",
         F.try_variant_get(v, "$.order_uuid", "string").alias("order_uuid"),
-        F.try_variant_get(v, "$.status", "string").alias("status"),
-        "status_time", "received_at")
+        F.try_variant_get(v, "$.status", "string").alias("status"))
+    return _rows_where(headers, F.col("reason").isNull(),
+                       "msg_offset", "order_uuid", "status", "status_time", "received_at")
