@@ -6,8 +6,9 @@ keys are assigned in three distributed steps:
 
 1. range-partition and sort by the natural key, and tag each row with its
    partition and its position inside the partition;
-2. materialize that (``checkpoint``): range bounds are sampled, so a recomputed
-   plan could split rows differently and hand out other numbers;
+2. materialize that (a Parquet table in the shared checkpoint folder): range
+   bounds are sampled, so a recomputed plan could split rows differently and
+   hand out other numbers;
 3. count rows per partition (one small row per partition), turn the counts into
    running offsets, and add ``offset + position`` to each row by a broadcast join
    of the offsets, whose size is bounded by the number of partitions.
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partledger.session import checkpoint_root
+from partledger.sources.staging import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -35,14 +36,13 @@ def assign_keys(df: DataFrame, order_by: list[Column], key_name: str, start: Col
     (pass an int for literal starts; see :func:`next_key`).
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranked = (df.repartitionByRange(parts, *order_by)
               .sortWithinPartitions(*order_by)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    ranked = ranked.checkpoint(eager=True)
+    ranked = materialize(ranked, "keys")
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -29,13 +29,18 @@ def _as_text(c: str) -> F.Column:
 
 def duplicate_keys(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
     """Key values occurring more than once; values with a null in any key column are exempt."""
-    present = df.where(_all_not_null(keys))
-    counted = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.where(F.col("occurrences") > 1).select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(",".join(keys)).alias("key_columns"),
-        F.concat_ws(",", *[F.col(k).cast("string") for k in keys]).alias("key_value"),
-        "occurrences")
+    return check_unique_keys({table_name: (df, [keys])})
+
+
+def _key_rows(df: DataFrame, table_name: str, key_sets: list[list[str]]) -> DataFrame:
+    """One (table_name, key_columns, key_value) row per key set of every row, nulls left out."""
+    entries = [
+        F.when(_all_not_null(keys), F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(",".join(keys)).alias("key_columns"),
+            F.concat_ws(",", *[F.col(k).cast("string") for k in keys]).alias("key_value")))
+        for keys in key_sets]
+    return df.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("k")).select("k.*")
 
 
 def _all_not_null(cols: list[str]) -> F.Column:
@@ -46,13 +51,18 @@ def _all_not_null(cols: list[str]) -> F.Column:
 
 
 def check_unique_keys(tables: dict[str, tuple[DataFrame, list[list[str]]]]) -> DataFrame:
-    """Repeated primary or natural keys across several tables, as one frame."""
-    result = None
+    """Repeated primary or natural keys across several tables, as one frame.
+
+    Every key of every table is unpivoted into (table, key columns, key text), so
+    all the key sets are counted by a single aggregation.
+    """
+    keys = None
     for name, (df, key_sets) in tables.items():
-        for keys in key_sets:
-            found = duplicate_keys(df, name, keys)
-            result = found if result is None else result.unionByName(found)
-    return result
+        rows = _key_rows(df, name, key_sets)
+        keys = rows if keys is None else keys.unionByName(rows)
+    counted = keys.groupBy("table_name", "key_columns", "key_value").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    return counted.where(F.col("occurrences") > 1)
 
 
 def check_not_null(feeds: dict[bool, DataFrame]) -> DataFrame:
@@ -86,17 +96,20 @@ def check_lengths(events: DataFrame) -> DataFrame:
 
 def check_foreign_keys(orders: DataFrame, components: DataFrame, parts: DataFrame,
                        users: DataFrame) -> DataFrame:
-    """Non-null fact references that point to no dimension row."""
-    refs = [("component_id", components, "component_id"),
-            ("part_id", parts, "part_id"),
-            ("ordered_by", users, "user_id")]
-    result = None
-    for fk, dim, pk in refs:
-        dangling = (orders.where(F.col(fk).isNotNull())
-                    .join(dim.select(F.col(pk).alias(fk)), fk, "left_anti")
-                    .select("order_id", F.lit(fk).alias("column_name"), F.col(fk).cast("bigint").alias("key_value")))
-        result = dangling if result is None else result.unionByName(dangling)
-    return result
+    """Non-null fact references that point to no dimension row.
+
+    The three references are unpivoted into (column, key) pairs and matched
+    against the union of the three dimensions' keys in one anti join.
+    """
+    refs = orders.select("order_id", F.explode(F.array(
+        F.struct(F.lit("component_id").alias("column_name"), F.col("component_id").cast("bigint").alias("key_value")),
+        F.struct(F.lit("part_id").alias("column_name"), F.col("part_id").cast("bigint").alias("key_value")),
+        F.struct(F.lit("ordered_by").alias("column_name"), F.col("ordered_by").cast("bigint").alias("key_value")),
+    )).alias("r")).select("order_id", "r.*").where(F.col("key_value").isNotNull())
+    targets = (components.select(F.lit("component_id").alias("column_name"), F.col("component_id").alias("key_value"))
+               .unionByName(parts.select(F.lit("part_id").alias("column_name"), F.col("part_id").alias("key_value")))
+               .unionByName(users.select(F.lit("ordered_by").alias("column_name"), F.col("user_id").alias("key_value"))))
+    return refs.join(targets, ["column_name", "key_value"], "left_anti").select("order_id", "column_name", "key_value")
 
 
 def audit_order_dates(orders: DataFrame) -> DataFrame:
@@ -111,13 +124,22 @@ def audit_reference(orders: DataFrame, dim: DataFrame, fk: str, pk: str) -> Data
 
 
 def audit_warehouse(orders: DataFrame, components: DataFrame, parts: DataFrame, users: DataFrame) -> DataFrame:
-    """The four order audits of a load as one (audit, supplier_uuid) list."""
+    """The four order audits of a load as one (audit, supplier_uuid) list.
+
+    The three reference audits share one anti join: each order's references are
+    unpivoted into (audit, key) pairs, and a null key never matches, so it stays.
+    """
     dates = audit_order_dates(orders).select(F.lit("order_date").alias("audit"), "supplier_uuid")
-    part = audit_reference(orders, parts, "part_id", "part_id").select(F.lit("part").alias("audit"), "supplier_uuid")
-    comp = audit_reference(orders, components, "component_id", "component_id").select(
-        F.lit("component").alias("audit"), "supplier_uuid")
-    user = audit_reference(orders, users, "ordered_by", "user_id").select(F.lit("user").alias("audit"), "supplier_uuid")
-    return dates.unionByName(part).unionByName(comp).unionByName(user)
+    refs = orders.select("supplier_uuid", F.explode(F.array(
+        F.struct(F.lit("part").alias("audit"), F.col("part_id").cast("bigint").alias("key")),
+        F.struct(F.lit("component").alias("audit"), F.col("component_id").cast("bigint").alias("key")),
+        F.struct(F.lit("user").alias("audit"), F.col("ordered_by").cast("bigint").alias("key")),
+    )).alias("r")).select("supplier_uuid", "r.*")
+    targets = (parts.select(F.lit("part").alias("audit"), F.col("part_id").alias("key"))
+               .unionByName(components.select(F.lit("component").alias("audit"), F.col("component_id").alias("key")))
+               .unionByName(users.select(F.lit("user").alias("audit"), F.col("user_id").alias("key"))))
+    unresolved = refs.join(targets, ["audit", "key"], "left_anti").select("audit", "supplier_uuid")
+    return dates.unionByName(unresolved)
 
 
 def audit_domains(events: DataFrame) -> DataFrame:
@@ -188,21 +210,14 @@ def dimension_violations(components: DataFrame, parts: DataFrame, users: DataFra
     Rows carried over from an earlier load are not re-judged on length: they are
     already stored and keep their keys.
     """
-    found = [
-        duplicate_keys(components, "components", ["component_id"]),
-        duplicate_keys(components, "components", ["component_name"]),
-        duplicate_keys(parts, "parts", ["part_id"]),
-        duplicate_keys(parts, "parts", ["manufacturer_id", "part_no"]),
-        duplicate_keys(users, "users", ["user_id"]),
-        duplicate_keys(users, "users", ["user_name"]),
-    ]
-    result = None
-    for f in found:
-        f = f.select(F.concat_ws(" ", F.lit("unique"), "table_name", "key_columns").alias("rule"),
-                     F.col("key_value").alias("detail"))
-        result = f if result is None else result.unionByName(f)
+    dup = check_unique_keys({
+        "components": (components, [["component_id"], ["component_name"]]),
+        "parts": (parts, [["part_id"], ["manufacturer_id", "part_no"]]),
+        "users": (users, [["user_id"], ["user_name"]]),
+    }).select(F.concat_ws(" ", F.lit("unique"), "table_name", "key_columns").alias("rule"),
+              F.col("key_value").alias("detail"))
     long_comp = new_components.where(trimmed_length("component_name") > 64).select(
         F.lit("length components.component_name").alias("rule"), F.col("component_name").alias("detail"))
     long_user = new_users.where(trimmed_length("user_name") > 32).select(
         F.lit("length users.user_name").alias("rule"), F.col("user_name").alias("detail"))
-    return result.unionByName(long_comp).unionByName(long_user)
+    return dup.unionByName(long_comp).unionByName(long_user)

@@ -269,7 +269,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "known_parts": (t.known_parts, [["part_id"], ["manufacturer_id", "part_no"]]),
         "known_users": (t.known_users, [["user_id"], ["user_name"]]),
         "order_facts": (t.order_facts, [["order_id"], ["supplier_uuid"]]),
-    })
+    }).select("table_name", "key_columns", "key_value", "occurrences")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ dimensions) and exposes every intermediate result as a lazily built property:
                                 └─ users ──────┘
 
 A query that needs only the components never builds the fact. When
-``materialize`` is set, the conformed events are checkpointed once to the shared
-checkpoint folder, because the three dimension builders and the fold all read
-them; without it each consumer re-derives them from the scans (cheap for small
-inputs and single queries).
+``materialize`` is set, the conformed events and the per-order fold are written
+once as Parquet to the shared checkpoint folder, because the three dimension
+builders, the fold, the conflicts and the fact all read them; without it each
+consumer re-derives them from the scans (cheap for single queries).
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from partledger.operators import dimensions, fold
 from partledger.operators.conform import conform_order_events
 from partledger.operators.keys import next_key
 from partledger.sources.messages import classify_messages, dedupe_payloads, flatten_messages, invalid_messages
+from partledger.sources.staging import materialize
 from partledger.sources.tables import read_table
 
 
@@ -86,7 +87,7 @@ class WarehouseLoad:
     def events(self) -> DataFrame:
         """Both feeds conformed to one event schema."""
         events = conform_order_events(self.inputs.status_log, self.staged_messages)
-        return events.checkpoint(eager=True) if self.materialize else events
+        return materialize(events, "events") if self.materialize else events
 
     # -- dimensions ------------------------------------------------------------
     @cached_property
@@ -105,7 +106,8 @@ class WarehouseLoad:
     @cached_property
     def folded(self) -> DataFrame:
         """Per (feed, order) fold with counts, values and ``in_both_feeds``."""
-        return fold.mark_cross_feed(fold.fold_orders(self.events, self.users.table))
+        folded = fold.mark_cross_feed(fold.fold_orders(self.events, self.users.table))
+        return materialize(folded, "folded") if self.materialize else folded
 
     @cached_property
     def conflicts(self) -> DataFrame:

@@ -22,6 +22,19 @@ def write_parquet(df: DataFrame, path: str, *, count_rows: bool = True) -> int |
     return int(obs.get["rows"])
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes nothing before this point) and
+    lets later readers prune columns and push filters into the scan.
+    """
+    from partledger.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Replace the staging table at ``path`` with ``df``; return the table and its row count."""
     rows = write_parquet(df, path)
