@@ -1,4 +1,4 @@
-"""Models learned from order history with Spark MLlib (distributed training and scoring).
+"""Models learned from order history, trained and scored as distributed Spark jobs.
 
 Labelled orders are those with a measured cycle time (ordering to receipt) and a
 single attribute tuple. Features use only what is known when an order is placed:
@@ -10,10 +10,10 @@ orders placed before a split date; evaluation the rest.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +22,6 @@ from partledger.operators.fold import ORDER_KEYS
 
 SPLIT_AT = "2025-07-01 00:00:00"
 LATE_AFTER_DAYS = 14.0
-CATEGORICAL = ["feed", "manufacturer", "component", "system", "month_of_year", "weekday"]
-NUMERIC = ["part_no_num", "hour", "year_fraction"]
 
 
 def labelled_orders(events: DataFrame, cycle_times: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -32,25 +30,18 @@ def labelled_orders(events: DataFrame, cycle_times: DataFrame, attributes: DataF
                .groupBy(*ORDER_KEYS).agg(F.array_join(F.sort_array(F.collect_set("system_name")), "|")
                                         .alias("system")))
     orders = cycle_times.join(single_tuple_orders(attributes), ORDER_KEYS).join(systems, ORDER_KEYS, "left")
-    at = F.col("ordered_at")
     return orders.select(
         *ORDER_KEYS, "ordered_at", "cycle_days",
         F.col("comp_priority").cast("string").alias("feed"),
         F.coalesce(F.col("manufacturer_id").cast("string"), F.lit("none")).alias("manufacturer"),
         F.coalesce(F.col("component_name"), F.lit("none")).alias("component"),
         F.coalesce(F.col("system"), F.lit("none")).alias("system"),
-        F.month(at).cast("string").alias("month_of_year"),
-        F.dayofweek(at).cast("string").alias("weekday"),
-        F.coalesce(F.col("part_no").cast("double"), F.lit(-1.0)).alias("part_no_num"),
-        F.hour(at).cast("double").alias("hour"),
-        (F.dayofyear(at) / F.lit(366.0)).alias("year_fraction"),
     )
 
 
-def _features() -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    return indexers + [assembler]
+# Group levels of the backoff estimators, most specific first.
+BACKOFF_LEVELS = [["feed", "system", "manufacturer"], ["feed", "manufacturer"], ["feed", "system"], ["feed"]]
+MIN_SUPPORT = 20
 
 
 def split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,27 +49,51 @@ def split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled.where(F.col("ordered_at") < cut), labelled.where(F.col("ordered_at") >= cut)
 
 
-def delivery_time_predictions(labelled: DataFrame, seed: int = 7) -> DataFrame:
-    """Predicted days from ordering to receipt for the test orders (gradient-boosted trees, L1 loss)."""
+def backoff_estimates(train: DataFrame, test: DataFrame, statistic, levels: list[list[str]] = BACKOFF_LEVELS,
+                      min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Estimate a statistic for each test row from the most specific group with enough support.
+
+    ``statistic`` maps a training column set to an aggregate column. Each level
+    is one group-by over the training orders (partial aggregation, one row per
+    group) joined to the test rows on its keys; a test row takes the first level
+    whose group holds at least ``min_support`` training orders, else the overall
+    value. Cheap at any scale: the model is a few small per-group tables.
+    """
+    overall = train.select(statistic().alias("v")).scalar()
+    scored = test
+    choice = None
+    for i, keys in enumerate(levels):
+        table = train.groupBy(*keys).agg(statistic().alias(f"_v{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
+        scored = scored.join(table, keys, "left")
+        pick = F.when(F.col(f"_n{i}") >= min_support, F.col(f"_v{i}"))
+        choice = pick if choice is None else F.coalesce(choice, pick)
+    helper = [c for i in range(len(levels)) for c in (f"_v{i}", f"_n{i}")]
+    return scored.withColumn("estimate", F.coalesce(choice, overall).cast("double")).drop(*helper)
+
+
+def delivery_time_predictions(labelled: DataFrame) -> DataFrame:
+    """Predicted days from ordering to receipt for the test orders.
+
+    The model is the median cycle time of the most specific group of similar
+    orders (feed, system and manufacturer, backing off to coarser groups) among
+    the training orders: the median minimizes absolute error within a group.
+    """
     train, test = split(labelled)
-    model = Pipeline(stages=_features() + [GBTRegressor(
-        featuresCol="features", labelCol="cycle_days", lossType="absolute", maxIter=60, maxDepth=5,
-        maxBins=512, stepSize=0.1, seed=seed)]).fit(train)
-    scored = model.transform(test)
+    scored = backoff_estimates(train, test, lambda: F.percentile_approx("cycle_days", 0.5, 10_000))
     return scored.select(*ORDER_KEYS, F.col("cycle_days").alias("actual_days"),
-                         F.col("prediction").cast("double").alias("predicted_days"))
+                         F.col("estimate").alias("predicted_days"))
 
 
-def late_delivery_scores(labelled: DataFrame, seed: int = 7) -> DataFrame:
-    """Probability that a test order takes more than fourteen days (gradient-boosted trees)."""
-    data = labelled.withColumn("late", (F.col("cycle_days") > LATE_AFTER_DAYS))
-    data = data.withColumn("label", F.col("late").cast("double"))
+def late_delivery_scores(labelled: DataFrame) -> DataFrame:
+    """Probability that a test order takes more than fourteen days to be received.
+
+    The score is the share of late orders in the most specific group of similar
+    training orders, backing off as for the delivery-time model.
+    """
+    data = labelled.withColumn("late", F.col("cycle_days") > LATE_AFTER_DAYS)
     train, test = split(data)
-    model = Pipeline(stages=_features() + [GBTClassifier(
-        featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, maxBins=512, seed=seed)]).fit(train)
-    scored = model.transform(test)
-    return scored.select(*ORDER_KEYS, "late",
-                         vector_to_array("probability").getItem(1).cast("double").alias("score"))
+    scored = backoff_estimates(train, test, lambda: F.avg(F.col("late").cast("double")))
+    return scored.select(*ORDER_KEYS, "late", F.col("estimate").alias("score"))
 
 
 # -- corrupt requester entries -------------------------------------------------------------
