@@ -25,11 +25,18 @@ LATE_AFTER_DAYS = 14.0
 
 
 def labelled_orders(events: DataFrame, cycle_times: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Orders with a cycle time and one attribute tuple, with order-time features."""
-    systems = (events.where(F.col("order_uuid").isNotNull() & F.col("system_name").isNotNull())
-               .groupBy(*ORDER_KEYS).agg(F.array_join(F.sort_array(F.collect_set("system_name")), "|")
-                                        .alias("system")))
-    orders = cycle_times.join(single_tuple_orders(attributes), ORDER_KEYS).join(systems, ORDER_KEYS, "left")
+    """Orders with a cycle time and one attribute tuple, with what is known when they are placed.
+
+    The systems an order is filed under are read only from its rows up to its
+    ordering time, never from later rows.
+    """
+    orders = cycle_times.join(single_tuple_orders(attributes), ORDER_KEYS)
+    known_then = (events.where(F.col("system_name").isNotNull())
+                  .join(orders.select(*ORDER_KEYS, "ordered_at"), ORDER_KEYS)
+                  .where(F.col("status_date") <= F.col("ordered_at")))
+    systems = known_then.groupBy(*ORDER_KEYS).agg(
+        F.array_join(F.sort_array(F.collect_set("system_name")), "|").alias("system"))
+    orders = orders.join(systems, ORDER_KEYS, "left")
     return orders.select(
         *ORDER_KEYS, "ordered_at", "cycle_days",
         F.col("comp_priority").cast("string").alias("feed"),
