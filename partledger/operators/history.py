@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 from partledger.operators.fold import ORDER_KEYS
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def epoch_micros(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp (a sortable long)."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(c) if isinstance(c, str) else c)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(c) if isinstance(c, str) else c)
 
 
 def hour_bucket(c: Column | str) -> Column:
