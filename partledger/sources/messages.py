@@ -181,7 +181,11 @@ def staged_messages(messages: DataFrame) -> DataFrame:
 
 def valid_message_headers(messages: DataFrame) -> DataFrame:
     """One row per valid distinct message: offset, received_at, order_uuid, status, status_time."""
-    classified = classify_messages(dedupe_payloads(messages))
+    return message_headers(classify_messages(dedupe_payloads(messages)))
+
+
+def message_headers(classified: DataFrame) -> DataFrame:
+    """Envelope fields of the valid messages among classified ones."""
     v = F.col("v")
     headers = classified.select(
         "msg_offset", "reason", "status_time", "received_at",
