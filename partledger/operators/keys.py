@@ -31,9 +31,8 @@ def assign_keys(df: DataFrame, order_by: list[Column], key_name: str, start: Col
     """Add ``key_name`` numbering the rows of ``df`` from ``start`` in ``order_by`` order.
 
     ``order_by`` must be a total order for the numbering to be repeatable; rows
-    tying on it get consecutive keys in an unspecified order. ``start`` may be a
-    literal or a one-row aggregate column expression evaluated over nothing
-    (pass an int for literal starts; see :func:`next_key`).
+    tying on it get consecutive keys in an unspecified order. ``start`` is an int
+    or a scalar column such as :func:`next_key`.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -52,11 +51,10 @@ def assign_keys(df: DataFrame, order_by: list[Column], key_name: str, start: Col
     return keyed.drop("_pid", "_pos", "_offset")
 
 
-def next_key(existing: DataFrame, key: str) -> int:
-    """One past the greatest ``key`` in ``existing`` (1 when it is empty).
+def next_key(existing: DataFrame, key: str) -> Column:
+    """One past the greatest ``key`` in ``existing`` (1 when it is empty), as a scalar subquery.
 
-    A single aggregate returning one number; the dimension itself never reaches
-    the driver.
+    The value is computed inside the plan that uses it, so no separate job runs
+    and nothing but one number is ever gathered.
     """
-    top = existing.agg(F.max(key).alias("m")).first()["m"]
-    return 1 if top is None else int(top) + 1
+    return existing.select(F.coalesce(F.max(key) + F.lit(1), F.lit(1))).scalar()
