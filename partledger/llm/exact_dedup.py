@@ -25,7 +25,7 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def _slot(key: Column, depth: int) -> Column:
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned(key, 64 - depth)
 
 
 def build_directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[int, list[tuple[int, int]]]:
@@ -34,7 +34,7 @@ def build_directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> tuple[in
     The directory doubles until no bucket holds more than ``capacity`` keys. Keys are
     distinct hashes, so the slots stay near twice the number of keys over the capacity.
     """
-    depth = max(0, (keys.count() // capacity).bit_length())
+    depth = max(1, (keys.count() // capacity).bit_length())
     while True:
         counts = {r["slot"]: r["n"] for r in keys.groupBy(_slot(F.col("key"), depth).alias("slot"))
                   .agg(F.count(F.lit(1)).alias("n")).collect()}

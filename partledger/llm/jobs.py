@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.llm import exact_dedup, mixing, sharding
+from partledger.llm import exact_dedup, mixing, sharding, simhash_dedup
 from partledger.sources.staging import materialize
 
 #: Shards into which the corpus is cut.
@@ -45,3 +45,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of all documents with its text."""
     return exact_dedup.deduplicate(_table(spark, data_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its fingerprint and the group of near duplicates that it is in."""
+    return simhash_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
