@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.llm import exact_dedup, mixing, sharding, simhash_dedup
+from partledger.llm import credentials, decontamination, exact_dedup, mixing, sharding, simhash_dedup
 from partledger.sources.staging import materialize
 
 #: Shards into which the corpus is cut.
@@ -50,3 +50,15 @@ def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its fingerprint and the group of near duplicates that it is in."""
     return simhash_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it occurs in which benchmark items."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.contamination(
+        decontamination.find_passages(documents, _table(spark, data_dir, "benchmark")))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where it holds secrets."""
+    return credentials.span_digests(credentials.find_credentials(_table(spark, data_dir, "documents")))
