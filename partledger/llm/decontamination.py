@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partledger.llm.fm_index import FMIndex
-from partledger.llm.text_arrays import Words, pieces, prefix_hashes, span_hashes, word_bytes
+from partledger.llm.text_arrays import pieces, prefix_hashes, span_hashes, word_bytes
 
 WINDOW_WORDS = 10
 #: Bytes of item texts that are sent to the tasks at a time; more items make more passes.

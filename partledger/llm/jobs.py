@@ -6,10 +6,19 @@ conversation), with the operator's decision and digests that tell it apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.llm import credentials, decontamination, exact_dedup, mixing, sharding, simhash_dedup
+from partledger.llm import (
+    credentials,
+    decontamination,
+    exact_dedup,
+    language_id,
+    mixing,
+    sharding,
+    simhash_dedup,
+    toxicity,
+)
 from partledger.sources.staging import materialize
 
 #: Shards into which the corpus is cut.
@@ -20,6 +29,33 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def fold_of(doc_id: Column, folds: int) -> Column:
+    """Fold of a document from 0, by the CRC-32 of its doc_id as text."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn from the labelled documents outside fold 0 of 5, which is left for tests."""
+    labels = _table(spark, data_dir, "labels").where(fold_of(F.col("doc_id"), 5) != 0)
+    return toxicity.train_on(_table(spark, data_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, and whether it was kept from the training."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(documents, learn_toxicity(spark, data_dir))
+    return scored.select("doc_id", F.coalesce(fold_of(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"),
+                         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def name_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; fold 2 of 4 is kept from the training."""
+    documents = _table(spark, data_dir, "documents")
+    network = language_id.train_on(documents.where(fold_of(F.col("doc_id"), 4) != 2))
+    return language_id.name_languages(documents, network).select(
+        "doc_id", F.coalesce(fold_of(F.col("doc_id"), 4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and place in it; shards have near-equal bytes."""
     documents = _table(spark, data_dir, "documents")

@@ -31,7 +31,8 @@ class Words:
     """Folded bytes of consecutive texts and the words in them.
 
     ``first`` and ``last`` are the index of the first row and one past the last; ``start``
-    and ``end`` are byte positions in ``folded``; ``offsets`` are those of the rows' texts.
+    and ``end`` are byte positions in ``folded``; ``offsets`` are those of the rows' texts,
+    which have a separator before, between and after them.
     """
 
     first: int
@@ -45,9 +46,6 @@ class Words:
         """Index of each row's first word, and the number of words."""
         return np.searchsorted(self.start, self.offsets)
 
-    def word(self, i: int) -> bytes:
-        return self.folded[self.start[i]:self.end[i]].tobytes()
-
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and row offsets of a text column; a null has no bytes."""
@@ -63,19 +61,14 @@ def pieces(column: pa.Array, table: np.ndarray) -> Iterator[Words]:
     first, n = 0, len(column)
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, side="right")) - 1)
-        own = offsets[first:last + 1] - offsets[first]
-        folded = table[data[offsets[first]:offsets[last]]]
-        inside = np.zeros(len(folded) + 1, bool)
-        inside[:-1] = folded != 0
-        edge = inside.copy()
-        edge[1:] &= ~inside[:-1]  # a word starts here
-        stop = inside.copy()
-        stop[:-1] &= ~inside[1:]  # a word's last byte
-        rows = own[:-1][own[:-1] < own[1:]]
-        edge[rows] |= inside[rows]
-        before = rows[rows > 0] - 1
-        stop[before] |= inside[before]
-        yield Words(first, last, folded, own, np.flatnonzero(edge), np.flatnonzero(stop) + 1)
+        sizes = np.diff(offsets[first:last + 1])
+        own = np.r_[1, np.cumsum(sizes + 1) + 1]
+        folded = np.zeros(own[-1], np.uint8)
+        for to, begin, size in zip(own, offsets[first:last], sizes, strict=False):
+            folded[to:to + size] = table[data[begin:begin + size]]
+        inside = folded != 0
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        yield Words(first, last, folded, own, edges[::2], edges[1::2])
         first = last
 
 
