@@ -1 +1,77 @@
-"""The corpus pipeline: stages applied one after the other to a table of documents."""
+"""The corpus pipeline: from raw documents to evenly filled training shards.
+
+Every stage takes the session, the documents that the stage before kept, and the folder
+of the input tables. All but the last return documents with the same columns. Each
+result is written as Parquet and read again, so a lost executor costs one stage at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from partledger.llm import decontamination, jobs, mixing, sharding, simhash_dedup, toxicity
+from partledger.sources.staging import materialize
+
+#: Documents with this probability of toxicity or more are rejected.
+MAX_TOXICITY = 0.5
+
+
+def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that the toxicity model rejects."""
+    scored = toxicity.score_documents(docs, jobs.learn_toxicity(spark, sf_dir))
+    return scored.where(F.col("toxicity") < MAX_TOXICITY).select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of every group of near duplicates.
+
+    Rows are told apart by a number of their own, so repeated or missing doc_ids do no harm.
+    """
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_dedup.near_duplicate_groups(numbered.select(F.col("__row").alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__row"))
+    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
+
+
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of benchmark items out of the documents; clean documents stay as they are."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    cut = decontamination.cut_passages(decontamination.find_passages(docs, benchmark)).select(*docs.columns)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take each source up to its target; a document taken several times gives as many rows."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("__quality"))
+    judged = docs.join(labels, "doc_id", "left")
+    mixed = mixing.mix_sources(judged, mixing.word_count(F.col("text")), ["doc_id"],
+                               mixing.label_weight(F.col("__quality")))
+    return (mixed.where("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*docs.columns))
+
+
+def shard_evenly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every document a shard and a place in it; shards have near-equal bytes.
+
+    Rows get a number of their own, so that the copies of a document go to different shards.
+    """
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    return sharding.shard_by_bytes(numbered, sharding.text_bytes(F.col("text")), ["doc_id", "__row"], jobs.N_SHARDS).drop("__row")
+
+
+STAGES = [
+    ("toxicity", reject_toxic),
+    ("near duplicates", keep_one_of_near_duplicates),
+    ("benchmark decontamination", cut_benchmark_passages),
+    ("mixing", mix_sources),
+    ("sharding", shard_evenly),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+    return docs

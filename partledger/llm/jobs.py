@@ -13,6 +13,7 @@ from partledger.llm import (
     credentials,
     decontamination,
     exact_dedup,
+    html_text,
     language_id,
     mixing,
     sharding,
@@ -98,3 +99,8 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where it holds secrets."""
     return credentials.span_digests(credentials.find_credentials(_table(spark, data_dir, "documents")))
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    return html_text.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -53,9 +53,8 @@ def find_splitters(index: DataFrame, n_shards: int, tolerance: float) -> tuple[l
     total = 0
     open_: list[Boundary] = []
     done: list[Boundary] = []
-    bits = FIRST_PROBE_BITS
-    while bits <= KEY_BITS:
-        step = FIRST_PROBE_BITS if bits == FIRST_PROBE_BITS else PROBE_BITS
+    bits = step = FIRST_PROBE_BITS
+    while True:
         rows = index
         if open_:
             rows = rows.where(_prefix(F.col("key"), bits - step).isin(sorted({b.prefix for b in open_})))
@@ -87,7 +86,8 @@ def find_splitters(index: DataFrame, n_shards: int, tolerance: float) -> tuple[l
         open_ = still
         if not open_:
             break
-        bits = min(KEY_BITS, bits + PROBE_BITS)
+        step = min(PROBE_BITS, KEY_BITS - bits)
+        bits += step
     return sorted(b.key for b in done), total
 
 
