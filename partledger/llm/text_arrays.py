@@ -55,12 +55,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def pieces(column: pa.Array, table: np.ndarray) -> Iterator[Words]:
-    """Split a column into runs of whole rows of about PIECE_BYTES, with their words."""
+def pieces(column: pa.Array, table: np.ndarray, piece_bytes: int = PIECE_BYTES) -> Iterator[Words]:
+    """Split a column into runs of whole rows of about ``piece_bytes``, with their words."""
     data, offsets = text_buffer(column)
     first, n = 0, len(column)
     while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + piece_bytes, side="right")) - 1)
         sizes = np.diff(offsets[first:last + 1])
         own = np.r_[1, np.cumsum(sizes + 1) + 1]
         folded = np.zeros(own[-1], np.uint8)
@@ -82,7 +82,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_hashes(folded: np.ndarray) -> np.ndarray:
     """Running sums from which :func:`span_hashes` gets the hash of any span."""
-    power, _ = _powers(max(20, int(len(folded)).bit_length()))
+    power, _ = _powers(max(16, int(len(folded)).bit_length()))
     sums = np.zeros(len(folded) + 1, np.uint64)
     np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * power[:len(folded)], out=sums[1:])
     return sums
@@ -90,7 +90,7 @@ def prefix_hashes(folded: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans of bytes: the same for the same bytes, wherever they are."""
-    _, inverse = _powers(max(20, int(len(sums) - 1).bit_length()))
+    _, inverse = _powers(max(16, int(len(sums) - 1).bit_length()))
     mixed = (sums[end] - sums[start]) * inverse[start]
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)

@@ -24,8 +24,8 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 5
 #: Labelled texts of each label that the model learns from at most, and the characters of the longest of them.
-TRAIN_TEXTS = 2000
-TRAIN_CHARS = 20_000
+TRAIN_TEXTS = 1500
+TRAIN_CHARS = 8_000
 
 
 def _grams(piece: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,7 +80,7 @@ class _TrainingText:
 
     def __init__(self, texts: pa.Array):
         buckets, sizes, words = [], [], []
-        for piece in pieces(texts, word_bytes()):
+        for piece in pieces(texts, word_bytes(), 1 << 16):
             grams = list(_grams(piece))
             own = np.repeat(np.arange(len(piece.start)), sum(b - a for _, a, b in grams)) if grams else np.zeros(0, int)
             spread = [(g[expand(a, b - a)], np.repeat(np.arange(len(a)), b - a)) for g, a, b in grams]
@@ -99,8 +99,15 @@ class _TrainingText:
         self.bounds = np.r_[0, np.cumsum(count)]
 
     def means(self, gram_scores: np.ndarray) -> np.ndarray:
-        running = np.r_[0.0, np.cumsum(gram_scores[self.buckets], dtype=np.float64)]
-        return (running[self.end] - running[self.start]) / np.maximum(self.end - self.start, 1)
+        """Mean score of the n-grams of each passage, a few texts at a time."""
+        means = np.zeros(len(self.start))
+        for first in range(0, len(self.bounds) - 1, 32):
+            a, b = self.bounds[first], self.bounds[min(first + 32, len(self.bounds) - 1)]
+            if a < b:
+                start, end = self.start[a:b] - self.start[a], self.end[a:b] - self.start[a]
+                running = np.r_[0.0, np.cumsum(gram_scores[self.buckets[self.start[a]:self.end[b - 1]]], dtype=np.float64)]
+                means[a:b] = (running[end] - running[start]) / np.maximum(end - start, 1)
+        return means
 
     def text_counts(self, texts: np.ndarray) -> np.ndarray:
         """In how many of ``texts`` each bucket occurs."""
