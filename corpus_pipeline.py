@@ -43,10 +43,9 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source up to its target; a document taken several times gives as many rows."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("__quality"))
-    judged = docs.join(labels, "doc_id", "left")
-    mixed = mixing.mix_sources(judged, mixing.word_count(F.col("text")), ["doc_id"],
-                               mixing.label_weight(F.col("__quality")))
+    words = mixing.word_count(F.col("text"))
+    quality = mixing.prose_weight(words, F.coalesce(F.char_length("text"), F.lit(0)))
+    mixed = mixing.mix_sources(docs, words, ["doc_id"], quality)
     return (mixed.where("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*docs.columns))
 

@@ -69,12 +69,11 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix takes; documents labelled good come first more often."""
+    """How many words of each document the mix takes; prose comes first more often than fragments."""
     documents = materialize(_table(spark, data_dir, "documents").select(
-        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mix-sizes")
-    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    judged = documents.join(labels, "doc_id", "left")
-    mixed = mixing.mix_sources(judged, F.col("size"), ["doc_id"], mixing.label_weight(F.col("quality")))
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("words"),
+        F.coalesce(F.char_length("text"), F.lit(0)).alias("chars")), "mix-sizes")
+    mixed = mixing.mix_sources(documents, F.col("words"), ["doc_id"], mixing.prose_weight(F.col("words"), F.col("chars")))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).cast("long").alias("taken"))
 

@@ -27,9 +27,10 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def label_weight(quality: Column) -> Column:
-    """Sampling weight of a document labelled good (1), bad (0) or not at all (null)."""
-    return F.when(quality == 1, 1.0).when(quality == 0, 0.5).otherwise(0.75)
+def prose_weight(words: Column, characters: Column) -> Column:
+    """Sampling weight of a text: 1 for prose, less for fragments and for runs of very short or long words."""
+    mean = characters / F.greatest(words, F.lit(1))
+    return F.when((words >= 50) & mean.between(4, 11), 1.0).when(words >= 10, 0.75).otherwise(0.5)
 
 
 def sampling_key(identity: list[Column], quality: Column, seed: int) -> Column:
