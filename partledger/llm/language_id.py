@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partledger.llm.sampling import first_by_hash
 from partledger.llm.text_arrays import text_buffer
 
 WIDTHS = (2, 3, 4)
@@ -149,11 +150,12 @@ def train_on(labelled: DataFrame, seed: int = 0) -> ByteNetwork | None:
     TRAIN_WINDOWS windows of each, taken from anywhere in the text.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.char_length("text") > 0))
-    place = F.pmod(F.xxhash64("doc_id", "window"), F.greatest(F.char_length("text") - WINDOW_BYTES // 2, F.lit(1))).cast("int")
-    chosen = (usable.select("doc_id", "lang", "text", F.explode(F.sequence(F.lit(1), F.lit(TRAIN_WINDOWS))).alias("window"))
-              .select("doc_id", "lang", F.substr("text", place + 1, F.lit(WINDOW_BYTES)).alias("excerpt"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "excerpt").limit(TRAIN_TEXTS * TRAIN_WINDOWS).collect())
-    return train([r["excerpt"].encode() for r in chosen], [r["lang"] for r in chosen], seed=seed) if chosen else None
+    room = F.greatest(F.char_length("text") - WINDOW_BYTES // 2, F.lit(1))
+    excerpts = [F.substr("text", F.pmod(F.xxhash64("doc_id", F.lit(i)), room).cast("int") + 1, F.lit(WINDOW_BYTES))
+                for i in range(TRAIN_WINDOWS)]
+    rows = first_by_hash(usable.select("doc_id", "lang", F.array(*excerpts).alias("excerpts")), ["doc_id"], TRAIN_TEXTS).collect()
+    chosen = sorted((str(r["doc_id"]), r["lang"], e) for r in rows for e in r["excerpts"])
+    return train([e.encode() for *_, e in chosen], [lang for _, lang, _ in chosen], seed=seed) if chosen else None
 
 
 def name_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:

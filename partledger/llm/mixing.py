@@ -88,7 +88,7 @@ def source_cuts(rows: DataFrame, weights: tuple[int, ...], max_epochs: int) -> D
     order = Window.partitionBy("source").orderBy("cell")
     through = cells.withColumn("upto", F.sum("words").over(order)).alias("c")
     same = F.col("t.source").eqNullSafe(F.col("c.source"))
-    cut = (through.join(targets, same).where(F.col("upto") > F.col("room"))
+    cut = (through.join(targets, same).where((F.col("upto") > F.col("room")) | (F.col("source_size") == 0))
            .groupBy("t.source", "source_size", "target", "epochs", "room")
            .agg(F.min(F.struct("cell", (F.col("upto") - F.col("words")).alias("before"))).alias("cut"))
            .select("source", "source_size", "target", "epochs", "room", F.col("cut.cell").alias("cut_cell"),

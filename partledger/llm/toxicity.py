@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partledger.llm.sampling import first_by_hash
 from partledger.llm.text_arrays import Words, pieces, prefix_hashes, span_hashes, word_bytes
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -189,8 +190,7 @@ def train_on(documents: DataFrame, labels: DataFrame, seed: int = 0) -> Toxicity
     without those whose text is null, missing or longer than TRAIN_CHARS. Without texts of
     both kinds, the model gives the same score to all.
     """
-    first = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_TEXTS)
-             for label in (0, 1)]
+    first = [first_by_hash(labels.where(F.col("toxic") == label), ["doc_id"], TRAIN_TEXTS) for label in (0, 1)]
     chosen = F.broadcast(first[0].unionByName(first[1]).select("doc_id", "toxic"))
     rows = (documents.select("doc_id", "text").join(chosen, "doc_id")
             .where(F.char_length("text") <= TRAIN_CHARS).select("doc_id", "text", "toxic").collect())
