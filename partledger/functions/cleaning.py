@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Text layout of a message's ``datetime`` field: month first.
 MESSAGE_TIME_FORMAT = "MM-dd-yyyy HH:mm:ss"
-_MESSAGE_TIME_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_MESSAGE_TIME_PATTERN = r"\A([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from partledger.functions.cleaning import days_between, hours_between, month_start
 from partledger.operators.fold import ORDER_KEYS
-from partledger.operators.history import unambiguous_orders
 
 
 def order_cycle_times(timeline: DataFrame) -> DataFrame:
@@ -26,24 +25,32 @@ def order_cycle_times(timeline: DataFrame) -> DataFrame:
                        days_between("received_at", "ordered_at").alias("cycle_days"))
 
 
-def status_dwell_times(timeline: DataFrame) -> DataFrame:
+def _per_status_pair(moments: DataFrame) -> DataFrame:
+    """Closed intervals of orders that never have two statuses at one time, summed per order and status pair.
+
+    Intervals are reduced to one row per order and pair before ambiguous orders are
+    told apart, so an order with a large share of all updates moves only a few rows.
+    """
+    several = (F.size("statuses") > 1)
+    pairs = moments.groupBy(*ORDER_KEYS, F.col("statuses")[0].alias("from_status"),
+                            F.col("next_statuses")[0].alias("to_status")).agg(
+        F.max(several).alias("several"), F.count("valid_to").alias("n"),
+        F.sum(hours_between("valid_to", "valid_from")).alias("hours"))
+    orders = pairs.groupBy(*ORDER_KEYS).agg(
+        F.max("several").alias("several"), F.collect_list(F.struct("from_status", "to_status", "n", "hours")).alias("pairs"))
+    return orders.where(~F.col("several")).select("comp_priority", F.inline("pairs")).where("n > 0")
+
+
+def status_dwell_times(moments: DataFrame) -> DataFrame:
     """Mean hours spent in each status per feed, over unambiguous orders."""
-    kept = timeline.join(unambiguous_orders(timeline), ORDER_KEYS, "left_semi")
-    closed = kept.where(F.col("valid_to").isNotNull())
-    return closed.groupBy("comp_priority", "status").agg(
-        F.count(F.lit(1)).alias("intervals"),
-        F.avg(hours_between("valid_to", "valid_from")).alias("avg_dwell_hours"))
+    return _per_status_pair(moments).groupBy("comp_priority", F.col("from_status").alias("status")).agg(
+        F.sum("n").alias("intervals"), (F.sum("hours") / F.sum("n")).alias("avg_dwell_hours"))
 
 
-def status_transition_counts(timeline: DataFrame) -> DataFrame:
+def status_transition_counts(moments: DataFrame) -> DataFrame:
     """How often each status follows each other status, per feed, over unambiguous orders."""
-    kept = timeline.join(unambiguous_orders(timeline), ORDER_KEYS, "left_semi")
-    src = kept.where(F.col("valid_to").isNotNull()).select(
-        *ORDER_KEYS, F.col("status").alias("from_status"), F.col("valid_to").alias("at"))
-    dst = kept.select(*ORDER_KEYS, F.col("status").alias("to_status"), F.col("valid_from").alias("at"))
-    pairs = src.join(dst, [*ORDER_KEYS, "at"])
-    return pairs.groupBy("comp_priority", "from_status", "to_status").agg(
-        F.count(F.lit(1)).alias("transitions"))
+    return _per_status_pair(moments).groupBy("comp_priority", "from_status", "to_status").agg(
+        F.sum("n").alias("transitions"))
 
 
 def daily_open_backlog(timeline: DataFrame) -> DataFrame:

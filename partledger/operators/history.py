@@ -63,23 +63,26 @@ def latest_status(events: DataFrame) -> DataFrame:
 
 # -- timeline ------------------------------------------------------------------------
 
-def next_greater_time(df: DataFrame, keys: list[str], time: str, out: str) -> DataFrame:
-    """Add ``out``: the next greater distinct ``time`` among rows with the same ``keys``.
+def order_moments(events: DataFrame) -> DataFrame:
+    """One row per feed, order and status time, with what holds then and next.
 
-    Rows with equal times get equal values; rows at the greatest time get null.
+    ``statuses`` are the distinct statuses set at ``valid_from``; ``valid_to`` and
+    ``next_statuses`` belong to the order's next greater time, null at its latest.
     """
-    bucket = hour_bucket(time)
-    t = df.withColumn("_bucket", bucket).withColumn("_us", epoch_micros(time))
-    later_in_bucket = (Window.partitionBy(*keys, "_bucket").orderBy("_us")
-                       .rangeBetween(1, Window.unboundedFollowing))
-    t = t.withColumn("_next_in_bucket", F.min(time).over(later_in_bucket))
-    firsts = t.groupBy(*keys, "_bucket").agg(F.min(time).alias("_first"))
-    next_bucket = firsts.withColumn(
-        "_next_bucket_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket"))
-    ).drop("_first")
-    joined = t.join(next_bucket, [*keys, "_bucket"], "left")
-    return joined.withColumn(out, F.coalesce("_next_in_bucket", "_next_bucket_first")).drop(
-        "_bucket", "_us", "_next_in_bucket", "_next_bucket_first")
+    at_time = (events.where(F.col("order_uuid").isNotNull() & F.col("status").isNotNull()
+                            & F.col("status_date").isNotNull())
+               .groupBy(*ORDER_KEYS, F.col("status_date").alias("valid_from"))
+               .agg(F.sort_array(F.collect_set("status")).alias("statuses")))
+    moments = at_time.withColumn("_bucket", hour_bucket("valid_from"))
+    moment = F.struct("valid_from", "statuses")
+    in_bucket = Window.partitionBy(*ORDER_KEYS, "_bucket").orderBy("valid_from")
+    moments = moments.withColumn("_next", F.lead(moment).over(in_bucket))
+    firsts = moments.groupBy(*ORDER_KEYS, "_bucket").agg(F.min(moment).alias("_first"))
+    later = firsts.select(*ORDER_KEYS, "_bucket", F.lead("_first").over(
+        Window.partitionBy(*ORDER_KEYS).orderBy("_bucket")).alias("_later"))
+    joined = moments.join(later, [*ORDER_KEYS, "_bucket"]).withColumn("_next", F.coalesce("_next", "_later"))
+    return joined.select(*ORDER_KEYS, "statuses", "valid_from", F.col("_next.valid_from").alias("valid_to"),
+                         F.col("_next.statuses").alias("next_statuses"))
 
 
 def order_status_timeline(events: DataFrame) -> DataFrame:
@@ -89,11 +92,7 @@ def order_status_timeline(events: DataFrame) -> DataFrame:
     next greater distinct time, null at its latest time. Two statuses at one time
     give two rows with equal intervals. Statuses are kept as written.
     """
-    distinct = (events.where(F.col("order_uuid").isNotNull() & F.col("status").isNotNull()
-                             & F.col("status_date").isNotNull())
-                .select(*ORDER_KEYS, "status", F.col("status_date").alias("valid_from")).distinct())
-    return next_greater_time(distinct, ORDER_KEYS, "valid_from", "valid_to").select(
-        *ORDER_KEYS, "status", "valid_from", "valid_to")
+    return order_moments(events).select(*ORDER_KEYS, F.explode("statuses").alias("status"), "valid_from", "valid_to")
 
 
 LIFECYCLE_RANK = {"PENDING": 0, "ORDERED": 1, "SHIPPED": 2, "RECEIVED": 3}
@@ -147,10 +146,3 @@ def status_as_of(timeline: DataFrame, as_of: Column) -> DataFrame:
     latest = rows.groupBy(*ORDER_KEYS).agg(F.max("valid_from").alias("valid_from"))
     return rows.join(latest, [*ORDER_KEYS, "valid_from"], "left_semi").select(
         *ORDER_KEYS, "status", F.col("valid_from").alias("status_date"))
-
-
-def unambiguous_orders(timeline: DataFrame) -> DataFrame:
-    """(feed, order) keys none of whose timeline rows share a valid_from."""
-    shared = (timeline.groupBy(*ORDER_KEYS, "valid_from").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy(*ORDER_KEYS).agg(F.max("n").alias("max_n")))
-    return shared.where(F.col("max_n") == 1).select(*ORDER_KEYS)

@@ -7,9 +7,7 @@ is labelled by its smallest name.
 
 Links are built as stars, never as all pairs: every name in a token group, and
 every requester of an order, links to the group's smallest member. Components
-are then found by iterated minimum-label propagation over the edge list, each
-round a join and a partial aggregation; the labels are checkpointed every round
-so the plan does not grow with the number of rounds.
+are then found in rounds whose number grows with the logarithm of a cluster's size.
 """
 
 from __future__ import annotations
@@ -17,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partledger.operators.components import component_roots
 from partledger.operators.fold import requester_names
 
-MAX_ROUNDS = 64
-
 
 def token_signature(c: str) -> F.Column:
     """Sorted multiset of letter tokens, joined by spaces; null when there is none."""
@@ -35,24 +32,6 @@ def _star_edges(groups: DataFrame, group_cols: list[str]) -> DataFrame:
         F.col("name").alias("src"), F.col("hub").alias("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each node with the smallest node of its component (min-label propagation)."""
-    undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = undirected.checkpoint(eager=True)
-    labels = nodes.select("name", F.col("name").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        offered = undirected.join(labels.withColumnRenamed("name", "src"), "src").select(
-            F.col("dst").alias("name"), "label")
-        updated = labels.unionByName(offered).groupBy("name").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "name").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def user_identity_clusters(events: DataFrame) -> DataFrame:
     """Each distinct cleaned requester name with the smallest name of its cluster."""
     names = events.where(F.col("ordered_by").isNotNull()).select(F.col("ordered_by").alias("name")).distinct()
@@ -60,5 +39,5 @@ def user_identity_clusters(events: DataFrame) -> DataFrame:
     shared_orders = requester_names(events).select("comp_priority", "order_uuid", F.col("requester").alias("name"))
     edges = _star_edges(by_tokens, ["sig"]).unionByName(
         _star_edges(shared_orders, ["comp_priority", "order_uuid"]))
-    labels = connected_components(names, edges)
-    return labels.select("name", F.col("label").alias("cluster"))
+    roots = component_roots(edges).withColumnRenamed("node", "name")
+    return names.join(roots, "name", "left").select("name", F.coalesce("root", "name").alias("cluster"))

@@ -10,15 +10,14 @@ orders placed before a split date; evaluation the rest.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partledger.operators.analytics import single_tuple_orders
 from partledger.operators.fold import ORDER_KEYS
+from partledger.sources.staging import materialize
 
 SPLIT_AT = "2025-07-01 00:00:00"
 LATE_AFTER_DAYS = 14.0
@@ -31,11 +30,13 @@ def labelled_orders(events: DataFrame, cycle_times: DataFrame, attributes: DataF
     ordering time, never from later rows.
     """
     orders = cycle_times.join(single_tuple_orders(attributes), ORDER_KEYS)
-    known_then = (events.where(F.col("system_name").isNotNull())
-                  .join(orders.select(*ORDER_KEYS, "ordered_at"), ORDER_KEYS)
-                  .where(F.col("status_date") <= F.col("ordered_at")))
+    # The earliest time per order and system decides; only those rows are joined.
+    first_seen = (events.where(F.col("system_name").isNotNull())
+                  .groupBy(*ORDER_KEYS, "system_name").agg(F.min("status_date").alias("first_seen")))
+    known_then = (first_seen.join(orders.select(*ORDER_KEYS, "ordered_at"), ORDER_KEYS)
+                  .where(F.col("first_seen") <= F.col("ordered_at")))
     systems = known_then.groupBy(*ORDER_KEYS).agg(
-        F.array_join(F.sort_array(F.collect_set("system_name")), "|").alias("system"))
+        F.array_join(F.sort_array(F.collect_list("system_name")), "|").alias("system"))
     orders = orders.join(systems, ORDER_KEYS, "left")
     return orders.select(
         *ORDER_KEYS, "ordered_at", "cycle_days",
@@ -46,9 +47,10 @@ def labelled_orders(events: DataFrame, cycle_times: DataFrame, attributes: DataF
     )
 
 
-# Group levels of the backoff estimators, most specific first.
-BACKOFF_LEVELS = [["feed", "system", "manufacturer"], ["feed", "manufacturer"], ["feed", "system"], ["feed"]]
-MIN_SUPPORT = 20
+# Group levels of the estimators, from coarse to specific.
+GROUP_LEVELS = [["feed"], ["feed", "system"], ["feed", "manufacturer"], ["feed", "system", "manufacturer"]]
+# A group's own value weighs as much as the coarser estimate when it holds this many orders.
+PRIOR_ORDERS = 20
 
 
 def split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,37 +58,34 @@ def split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled.where(F.col("ordered_at") < cut), labelled.where(F.col("ordered_at") >= cut)
 
 
-def backoff_estimates(train: DataFrame, test: DataFrame, statistic, levels: list[list[str]] = BACKOFF_LEVELS,
-                      min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Estimate a statistic for each test row from the most specific group with enough support.
+def group_estimates(train: DataFrame, test: DataFrame, statistic, levels: list[list[str]] = GROUP_LEVELS,
+                    prior_orders: int = PRIOR_ORDERS) -> DataFrame:
+    """Estimate a statistic for each test row from training orders like it.
 
-    ``statistic`` maps a training column set to an aggregate column. Each level
-    is one group-by over the training orders (partial aggregation, one row per
-    group) joined to the test rows on its keys; a test row takes the first level
-    whose group holds at least ``min_support`` training orders, else the overall
-    value. Cheap at any scale: the model is a few small per-group tables.
+    ``statistic`` gives the aggregate column. Starting from the overall value, each
+    level blends the estimate so far with the row's own group, by the group's number
+    of orders: large groups speak for themselves, small ones lean on coarser groups.
+    Each level is one aggregation joined to the test rows on its keys.
     """
-    overall = train.select(statistic().alias("v")).scalar()
     scored = test
-    choice = None
+    estimate = train.select(statistic().alias("v")).scalar()
     for i, keys in enumerate(levels):
         table = train.groupBy(*keys).agg(statistic().alias(f"_v{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
         scored = scored.join(table, keys, "left")
-        pick = F.when(F.col(f"_n{i}") >= min_support, F.col(f"_v{i}"))
-        choice = pick if choice is None else F.coalesce(choice, pick)
+        n = F.coalesce(F.col(f"_n{i}"), F.lit(0))
+        estimate = (F.coalesce(F.col(f"_v{i}"), F.lit(0.0)) * n + estimate * prior_orders) / (n + prior_orders)
     helper = [c for i in range(len(levels)) for c in (f"_v{i}", f"_n{i}")]
-    return scored.withColumn("estimate", F.coalesce(choice, overall).cast("double")).drop(*helper)
+    return scored.withColumn("estimate", estimate.cast("double")).drop(*helper)
 
 
 def delivery_time_predictions(labelled: DataFrame) -> DataFrame:
     """Predicted days from ordering to receipt for the test orders.
 
-    The model is the median cycle time of the most specific group of similar
-    orders (feed, system and manufacturer, backing off to coarser groups) among
-    the training orders: the median minimizes absolute error within a group.
+    The model blends the median cycle times of ever more specific groups of similar
+    training orders: the median minimizes absolute error within a group.
     """
     train, test = split(labelled)
-    scored = backoff_estimates(train, test, lambda: F.percentile_approx("cycle_days", 0.5, 10_000))
+    scored = group_estimates(train, test, lambda: F.percentile_approx("cycle_days", 0.5, 10_000))
     return scored.select(*ORDER_KEYS, F.col("cycle_days").alias("actual_days"),
                          F.col("estimate").alias("predicted_days"))
 
@@ -94,12 +93,11 @@ def delivery_time_predictions(labelled: DataFrame) -> DataFrame:
 def late_delivery_scores(labelled: DataFrame) -> DataFrame:
     """Probability that a test order takes more than fourteen days to be received.
 
-    The score is the share of late orders in the most specific group of similar
-    training orders, backing off as for the delivery-time model.
+    The score blends the shares of late orders in groups of similar training orders.
     """
     data = labelled.withColumn("late", F.col("cycle_days") > LATE_AFTER_DAYS)
     train, test = split(data)
-    scored = backoff_estimates(train, test, lambda: F.avg(F.col("late").cast("double")))
+    scored = group_estimates(train, test, lambda: F.avg(F.col("late").cast("double")))
     return scored.select(*ORDER_KEYS, "late", F.col("estimate").alias("score"))
 
 
@@ -111,10 +109,10 @@ def corrupt_requester_scores(events: DataFrame, name_format: str) -> DataFrame:
     Weak labels come from the feeds themselves: an entry is a corrupt example
     when it occurs only on RECEIVED rows and its cleaned form breaks the name
     format, and a real example when it occurs on ordering rows and its cleaned
-    form is well formed. A logistic regression over character 1- to 3-grams of
-    the raw text learns from those examples and scores every entry, so entries
-    the rules cannot decide (new spellings, corrupt text on other rows) are
-    judged by their characters.
+    form is well formed. Runs of one to three characters count as evidence by how
+    much more often they occur in corrupt examples than in real ones; an entry's
+    score sums up its runs, so entries the rules cannot decide (new spellings,
+    corrupt text on other rows) are judged by their characters.
     """
     texts = events.where(F.col("raw_ordered_by").isNotNull()).groupBy(
         F.col("raw_ordered_by").alias("raw_name")).agg(
@@ -124,20 +122,22 @@ def corrupt_requester_scores(events: DataFrame, name_format: str) -> DataFrame:
     well_formed = F.coalesce(F.col("clean_name").rlike(name_format), F.lit(False))
     label = (F.when((F.col("rows") == F.col("received_rows")) & ~well_formed, F.lit(1.0))
              .when((F.col("rows") > F.col("received_rows")) & well_formed, F.lit(0.0)))
-    data = texts.withColumn("label", label).withColumn("chars", F.split(F.col("raw_name"), ""))
-    grams = [NGram(n=n, inputCol="chars", outputCol=f"g{n}") for n in (2, 3)]
-    hashed = [HashingTF(inputCol=c, outputCol=f"h_{c}", numFeatures=1 << 12) for c in ("chars", "g2", "g3")]
-    shape = VectorAssembler(inputCols=["h_chars", "h_g2", "h_g3", "len", "letters", "others"], outputCol="features")
-    data = data.withColumn("len", F.char_length("raw_name").cast("double")).withColumn(
-        "letters", F.char_length(F.regexp_replace("raw_name", r"[^\p{L}]", "")).cast("double")).withColumn(
-        "others", F.char_length(F.regexp_replace("raw_name", r"[\p{L} ,.'-]", "")).cast("double"))
-    pipeline = Pipeline(stages=grams + hashed + [shape, LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=0.01, maxIter=100)])
-    model = pipeline.fit(data.where(F.col("label").isNotNull()))
-    scored = model.transform(data)
-    score = vector_to_array("probability").getItem(1).cast("double")
-    return scored.select("raw_name", "clean_name", "rows", "received_rows", score.alias("score"),
-                         (score >= 0.5).alias("flagged"))
+    # The marks at both ends make first and last characters evidence of their own.
+    marked = F.concat(F.lit("\u0002"), F.col("raw_name"), F.lit("\u0003"))
+    runs = [F.transform(F.sequence(F.lit(1), F.char_length(marked) - n + 1), lambda i, n=n: F.substr(marked, i, F.lit(n)))
+            for n in (1, 2, 3)]
+    data = materialize(texts.withColumn("label", label)
+                       .withColumn("runs", F.array_distinct(F.flatten(F.array(*runs)))), "requester-texts")
+    corrupt, real = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    base = data.select((corrupt + 1) / (corrupt + real + 2)).scalar()
+    spread = data.select("raw_name", "label", F.explode("runs").alias("run"))
+    # Counts start from the overall share of corrupt texts, so a run that was never seen says nothing.
+    evidence = spread.groupBy("run").agg(F.log((corrupt + base) / (real + 1 - base)).alias("odds"))
+    prior = F.log(base / (1 - base))
+    summed = spread.join(evidence, "run").groupBy("raw_name").agg(F.sum(F.col("odds") - prior).alias("evidence"))
+    score = 1 / (1 + F.exp(-(F.col("evidence") + prior)))
+    return data.join(summed, "raw_name").select("raw_name", "clean_name", "rows", "received_rows", score.alias("score"),
+                                                (score >= 0.5).alias("flagged"))
 
 
 # -- monthly volume forecast -------------------------------------------------------------------
@@ -165,7 +165,3 @@ def monthly_volume_forecast(per_month: DataFrame, horizon: int = 12) -> DataFram
     scored = model.transform(future.withColumn("feed_t", F.col("feed") * F.col("t")))
     return scored.select("comp_priority", "month",
                          F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_orders"))
-
-
-def mean_absolute_error(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    return df.agg(F.avg(F.abs(F.col(actual) - F.col(predicted))).alias("mae"))

@@ -19,8 +19,8 @@ from partledger.functions.cleaning import trimmed_length
 # Shape rules of cleaned names: users are ``first.last`` in lower-case letters of any
 # script with single inner hyphens or apostrophes; components are lower-case ASCII
 # words joined by single underscores.
-USER_NAME_FORMAT = r"^\p{Ll}+(?:['-]\p{Ll}+)*\.\p{Ll}+(?:['-]\p{Ll}+)*$"
-COMPONENT_NAME_FORMAT = r"^[a-z0-9]+(?:_[a-z0-9]+)*$"
+USER_NAME_FORMAT = r"\A\p{Ll}+(?:['-]\p{Ll}+)*\.\p{Ll}+(?:['-]\p{Ll}+)*\z"
+COMPONENT_NAME_FORMAT = r"\A[a-z0-9]+(?:_[a-z0-9]+)*\z"
 
 
 def _as_text(c: str) -> F.Column:

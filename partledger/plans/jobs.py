@@ -108,19 +108,21 @@ def order_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.status_dwell_times(_timeline(spark, data_dir))
+    return analytics.status_dwell_times(history.order_moments(_events(spark, data_dir)))
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.status_transition_counts(_timeline(spark, data_dir))
+    return analytics.status_transition_counts(history.order_moments(_events(spark, data_dir)))
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.daily_open_backlog(_timeline(spark, data_dir))
 
 
-def stuck_orders(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    return analytics.stuck_orders(_timeline(spark, data_dir), None, days)
+def stuck_orders(spark: SparkSession, data_dir: str, days: int = 30, as_of: str | None = None) -> DataFrame:
+    """Orders without news for ``days`` before ``as_of`` (default: the latest time in the timeline)."""
+    moment = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else None
+    return analytics.stuck_orders(_timeline(spark, data_dir), moment, days)
 
 
 def orders_per_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ replaced by a machine-local default.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,36 +59,22 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
+    """Return the shared folder that ``spark.checkpoint.dir`` names, or the one set on the context.
 
-    Raises when a cluster session has none: writing state to a machine-local
-    folder would lose it with the executor. A local-mode session without one gets
-    a scratch folder of its own.
+    Without either, a session on one machine (local mode) gets a scratch folder for its
+    lifetime. On a cluster that is an error: executors do not share their local disks.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage before "
-                "running jobs that stage tables, checkpoint or stream")
-        # A local-mode session runs on one machine, so a scratch folder there is shared
-        # by every task; it is created once per session.
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder there when the session is started")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder when ``path`` is a plain local path (tests only)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path

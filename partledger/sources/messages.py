@@ -43,6 +43,8 @@ STAGED_COLUMNS = [
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FRACTION_TYPES = ("DOUBLE", "FLOAT")
+# Follows the payload in a list, to tell whether the payload is one JSON value and nothing else.
+_END = "end of payload"
 
 
 def dedupe_payloads(messages: DataFrame) -> DataFrame:
@@ -66,10 +68,11 @@ def _is_integral(value: Column) -> Column:
     """True when a variant is null, absent, or an integral number that fits a bigint."""
     kind = F.schema_of_variant(value)
     as_long = F.try_variant_get(value, "$", "bigint")
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,10)")
-    integral = (kind.isin(*_INTEGER_TYPES) & as_long.isNotNull()) | (
-        (kind.startswith("DECIMAL") | kind.isin(*_FRACTION_TYPES))
-        & as_long.isNotNull() & (as_decimal == as_long.cast("decimal(38,10)")))
+    # A decimal is judged by its digits: casting it to another scale would round them away.
+    whole_decimal = kind.startswith("DECIMAL") & F.try_variant_get(value, "$", "string").rlike(r"\A-?[0-9]+(?:\.0*)?\z")
+    as_double = F.try_variant_get(value, "$", "double")
+    whole_double = kind.isin(*_FRACTION_TYPES) & (as_double == F.rint(as_double))
+    integral = (kind.isin(*_INTEGER_TYPES) | whole_decimal | whole_double) & as_long.isNotNull()
     return value.isNull() | (kind == "VOID") | integral
 
 
@@ -85,9 +88,13 @@ def classify_messages(deduped: DataFrame) -> DataFrame:
 
     Each variant value is inspected once, in its own projection, and the checks
     read those columns; a message that parses and whose text starts with ``{``
-    is an object, which avoids describing the whole message's schema per row.
+    is an object, which avoids describing the whole message's schema per row. The
+    parser reads one value and ignores what follows, so the payload is parsed as the
+    first item of a list whose last item must then be found.
     """
-    parsed = deduped.withColumn("v", F.try_parse_json(F.col("payload")))
+    listed = deduped.withColumn("listed", F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END}"]'))))
+    alone = F.try_variant_get("listed", "$[1]", "string") == _END
+    parsed = listed.withColumn("v", F.when(alone, F.try_variant_get("listed", "$[0]", "variant"))).drop("listed")
     v = F.col("v")
     looked_up = parsed.select(
         "*",
