@@ -59,7 +59,7 @@ def build_component_dim(events: DataFrame, known_components: DataFrame) -> Dimen
     decided = per_feed.groupBy("component_name").agg(
         F.min_by(F.struct("systems", "system_name"), F.col("feed")).alias("d"))
     unseen = decided.join(known_components.select("component_name"), "component_name", "left_anti")
-    reason = (F.when(F.col("d.systems") > 1, F.lit("conflicting_systems"))
+    reason = (F.when(F.col("d.systems") > 1, F.lit("system_conflict"))
               .when(trimmed_length("component_name") > COMPONENT_NAME_LIMIT, F.lit("too_long")))
     checked = unseen.select("component_name", F.col("d.system_name").alias("system_name"),
                             reason.alias("reason"))
@@ -98,7 +98,7 @@ def build_part_dim(events: DataFrame, known_parts: DataFrame) -> DimensionBuild:
     quarantine = candidates.where(~in_range).select(
         F.concat_ws(",", F.col("manufacturer_id").cast("string"),
                     F.coalesce(F.col("part_no").cast("string"), F.lit("null"))).alias("member"),
-        F.lit("out_of_int_range").alias("reason"))
+        F.lit("out_of_range").alias("reason"))
     return DimensionBuild(table, added, quarantine)
 
 

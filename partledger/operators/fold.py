@@ -31,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from partledger.functions.cleaning import fits_int32
 from partledger.operators.keys import assign_keys
 
 ORDER_KEYS = ["comp_priority", "order_uuid"]
@@ -142,7 +143,8 @@ def resolve_fact_rows(folded_marked: DataFrame, components: DataFrame, parts: Da
     measured size of each dimension; nothing here forces a broadcast of a
     dimension that grows with the data.
     """
-    loadable = folded_marked.where(F.col("loadable") & ~F.col("in_both_feeds"))
+    # An order whose serial number does not fit its column is held back, not the whole load.
+    loadable = folded_marked.where(F.col("loadable") & ~F.col("in_both_feeds") & fits_int32("serial_no"))
     comp = components.select(F.col("component_name"), "component_id")
     prt = parts.select(F.col("manufacturer_id").cast("bigint").alias("manufacturer_id"),
                        F.col("part_no").cast("bigint").alias("part_no"), "part_id")

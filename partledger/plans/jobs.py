@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.operators import analytics, approx, fold, history, identity, profiling, quality
+from partledger.operators import analytics, approx, fold, history, identity, profiling, quality, recovery
 from partledger.plans.warehouse import Inputs, WarehouseLoad
 from partledger.sources.messages import valid_message_headers
 from partledger.sources.tables import read_table
@@ -345,3 +345,20 @@ def review_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, se
     """A repeatable Bernoulli sample of the fact's orders (each row kept with ``fraction``)."""
     orders = _load(spark, data_dir, materialize=True).orders
     return approx.bernoulli_sample(orders, "supplier_uuid", fraction, seed)
+
+
+# -- recovery --------------------------------------------------------------------------
+
+def recover_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for every order in either feed, ambiguous and incomplete ones included."""
+    return recovery.recover_orders(_events(spark, data_dir))
+
+
+def relink_lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates without an order link, with the order that owns the part they name."""
+    return recovery.relink_lost_updates(read_table(spark, data_dir, "status_log"), fold.attribute_tuples(_events(spark, data_dir)))
+
+
+def requester_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of requester names to confirm before users are merged."""
+    return recovery.requester_merge_candidates(_events(spark, data_dir))

@@ -17,7 +17,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from partledger import schemas
 from partledger.operators import quality
 from partledger.plans.warehouse import Inputs, WarehouseLoad
 from partledger.session import new_work_dir
-from partledger.sources.staging import bag_equal, write_parquet
+from partledger.sources.staging import bag_equal, materialize, read_if_present, write_parquet
 from partledger.sources.tables import read_checked, table_path
 
 
@@ -52,10 +51,12 @@ def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def _raise_if_any(violations: DataFrame, what: str) -> None:
-    found = violations.limit(20).collect()
-    if found:
-        detail = "; ".join(f"{r['rule']}: {r['detail']}" for r in found)
-        raise RuleViolation(f"{what} refused, nothing replaced: {detail}")
+    """Refuse when there are violations; all of them are stored, and the message names the first few."""
+    stored = materialize(violations, "refused")
+    n = stored.count()
+    if n:
+        detail = "; ".join(f"{r['rule']}: {r['detail']}" for r in stored.limit(5).collect())
+        raise RuleViolation(f"{what} refused, nothing replaced: {n} violations, all in {stored.inputFiles()[0].rpartition('/')[0]}: {detail}")
 
 
 # -- staging -------------------------------------------------------------------------
@@ -235,27 +236,23 @@ def archive_old_orders(spark: SparkSession, facts: DataFrame, archive_root: str,
     """Move orders whose status is over a year older than ``cutoff`` to cold storage.
 
     ``cutoff`` defaults to the greatest status_date. The archive is written
-    first; rows already archived (by order_id) are not written again, so a rerun
+    first; rows already archived are not written again, so a rerun
     archives nothing twice. Only then is the live fact rewritten without the
     archived rows, as a new version. Orders with a null status_date stay live.
     Returns (archived rows of this run's cutoff, live fact).
     """
     moment = F.lit(cutoff).cast("timestamp_ntz") if cutoff else facts.select(F.max("status_date")).scalar()
-    old = facts.where(F.col("status_date") < moment - F.make_interval(years=F.lit(1)))
+    is_old = F.coalesce(F.col("status_date") < moment - F.make_interval(years=F.lit(1)), F.lit(False))
+    old = facts.where(is_old)
     archive_path = f"{archive_root}/orders"
-    try:
-        already = spark.read.parquet(archive_path).select("order_id")
-    except AnalysisException:
-        already = None
-    if already is None:
-        old.write.mode("overwrite").parquet(archive_path)
-    else:
-        old.join(already, "order_id", "left_anti").write.mode("append").parquet(archive_path)
-    archived = spark.read.parquet(archive_path)
+    # A later order may reuse the order_id of an archived one, so the UUID decides as well.
+    key = ["order_id", "supplier_uuid"]
+    already = read_if_present(spark, archive_path)
+    (old if already is None else old.join(already, key, "left_anti")).write.mode("append").parquet(archive_path)
     live_path = f"{live_root}/order_facts/{_version()}"
-    write_parquet(facts.join(archived.select("order_id"), "order_id", "left_anti"), live_path, count_rows=False)
+    write_parquet(facts.where(~is_old), live_path, count_rows=False)
     live = publish_table(spark, "live_order_facts", live_path)
-    return archived.join(old.select("order_id"), "order_id", "left_semi"), live
+    return spark.read.parquet(archive_path).join(old, key, "left_semi"), live
 
 
 def delete_components(spark: SparkSession, components: DataFrame, facts: DataFrame, names: DataFrame,
@@ -344,20 +341,17 @@ def export_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_snapshot(spark, tables, new_work_dir(spark, "snapshot"))
 
 
-def archive_old_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_old_orders_job(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
     facts = Inputs.from_folder(spark, data_dir).order_facts
     root = new_work_dir(spark, "archive")
-    archived, _ = archive_old_orders(spark, facts, f"{root}/cold", f"{root}/live")
+    archived, _ = archive_old_orders(spark, facts, f"{root}/cold", f"{root}/live", cutoff)
     return archived
 
 
 def delete_components_job(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Delete components (default: the two smallest-keyed known ones) and return the updated fact."""
+    """Delete the named components and return the updated fact; without names nothing changes."""
     inputs = Inputs.from_folder(spark, data_dir)
-    if names is None:
-        chosen = inputs.known_components.orderBy("component_id").limit(2).select("component_name")
-    else:
-        chosen = spark.createDataFrame([(n,) for n in names], "component_name string")
+    chosen = spark.createDataFrame([(n,) for n in names or ()], "component_name string")
     _, facts = delete_components(spark, inputs.known_components, inputs.order_facts, chosen,
                                  new_work_dir(spark, "delete"))
     return facts

@@ -8,6 +8,7 @@ until the new one is finished. The row count is observed during the write itself
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Replace the staging table at ``path`` with ``df``; return the table and its row count."""
     rows = write_parquet(df, path)

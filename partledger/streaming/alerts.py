@@ -1,79 +1,41 @@
-"""Streaming alerts for priority orders that stopped moving.
+"""Alerts for priority orders that stopped moving, kept current while messages stream in.
 
-Each order keeps its latest update time and whether that update is a receipt.
-While an order is not received, an event-time timeout is set at its latest
-update plus ``days``; when the stream's watermark passes that point with no
-newer update, the order's alert is emitted once. A later update clears or
-re-arms the timer. The watermark allows ``lateness_days`` of out-of-order
-arrival; updates later than that are dropped by the watermark, as Structured
-Streaming does for any event-time operator.
+Each micro-batch stores the latest update of the orders it touched. An order is stuck
+when its latest update over all batches is no receipt and lies ``days`` before the
+latest time that the stream has told. Nothing is dropped for lateness: a receipt that
+arrives a month late clears its order's alert.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from partledger.sources.messages import classify_messages
-from partledger.streaming.messages import message_stream, run_to_end
 
-# The state functions below run in Python workers; shipping them by value means the
-# workers need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from partledger.sources.messages import classify_messages, message_headers
+from partledger.streaming.messages import message_stream, read_batches, run_deduplicated
 
-ALERT_OUTPUT = ("order_uuid string, last_status string, last_update timestamp_ntz, "
-                "alerted_at_watermark timestamp_ntz")
-ALERT_STATE = "last_micros long, last_status string, received boolean"
-_DAY_MS = 86_400_000
+UPDATES = "order_uuid string, last struct<status_time:timestamp_ntz,received:boolean,status:string>"
 
 
-def _track(days: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            last_micros, last_status, received = state.get
-            state.remove()
-            if not received:
-                yield pd.DataFrame({
-                    "order_uuid": [key[0]], "last_status": [last_status],
-                    "last_update": [pd.Timestamp(last_micros, unit="us")],
-                    "alerted_at_watermark": [pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")]})
-            return
-        last_micros, last_status, received = state.get if state.exists else (None, None, False)
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                micros = int(pd.Timestamp(row.status_time).value // 1000)
-                is_received = row.status == "RECEIVED"
-                if last_micros is None or micros > last_micros:
-                    last_micros, last_status, received = micros, row.status, is_received
-                elif micros == last_micros:
-                    received = received or is_received
-        state.update((last_micros, last_status, received))
-        if not received:
-            state.setTimeoutTimestamp(last_micros // 1000 + days * _DAY_MS)
-        yield from ()
-    return update
+def latest_updates(messages: DataFrame) -> DataFrame:
+    """The latest update per order; at equal times a receipt counts as the later one."""
+    valid = message_headers(classify_messages(messages)).where("order_uuid is not null and status_time is not null")
+    received = F.coalesce(F.col("status") == "RECEIVED", F.lit(False)).alias("received")
+    return valid.groupBy("order_uuid").agg(F.max(F.struct("status_time", received, "status")).alias("last"))
 
 
-def stuck_alert_stream(stream: DataFrame, days: int = 30, lateness_days: int = 14) -> DataFrame:
-    """Alerts for orders with no update for ``days`` of event time and not received."""
-    valid = classify_messages(stream).where(F.col("reason").isNull() & F.col("status_time").isNotNull())
-    updates = valid.select(F.try_variant_get("v", "$.order_uuid", "string").alias("order_uuid"),
-                           F.try_variant_get("v", "$.status", "string").alias("status"),
-                           F.col("status_time").cast("timestamp").alias("status_time"))
-    updates = updates.where(F.col("order_uuid").isNotNull()).withWatermark("status_time", f"{lateness_days} days")
-    return updates.groupBy("order_uuid").applyInPandasWithState(
-        _track(days), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+def stuck_orders(updates: DataFrame, days: int) -> DataFrame:
+    """Alerts as of the latest time in ``updates``, which may hold several rows per order."""
+    clock = updates.select(F.max("last.status_time")).scalar()
+    latest = updates.groupBy("order_uuid").agg(F.max("last").alias("last"))
+    stuck = latest.where(~F.col("last.received") & (F.col("last.status_time") < clock - F.make_dt_interval(days=F.lit(days))))
+    return stuck.select("order_uuid", F.col("last.status").alias("last_status"),
+                        F.col("last.status_time").alias("last_update"), clock.alias("alerted_at"))
 
 
-def stream_stuck_alerts(spark: SparkSession, folder: str, out_root: str, days: int = 30, lateness_days: int = 14,
-                        file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the queue raising stuck-order alerts into a file sink; return the alerts."""
-    alerts = stuck_alert_stream(message_stream(spark, folder, file_glob, max_files_per_trigger), days, lateness_days)
-    run_to_end(alerts.writeStream.format("parquet").option("path", f"{out_root}/alerts"), f"{out_root}/_checkpoint")
-    return spark.read.parquet(f"{out_root}/alerts")
+def stream_stuck_alerts(spark: SparkSession, folder: str, out_root: str, days: int = 30, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the queue and return the alerts that stand now."""
+    run_deduplicated(message_stream(spark, folder, file_glob, max_files_per_trigger), out_root,
+                     lambda batch: {"updates": latest_updates(batch)})
+    return stuck_orders(read_batches(spark, f"{out_root}/updates", UPDATES), days)

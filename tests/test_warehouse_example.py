@@ -123,7 +123,7 @@ def test_conflicting_component_system_is_quarantined(spark):
     load = build(spark, batch=batch)
     assert "fuel_pump" not in {r["component_name"] for r in load.components.table.collect()}
     assert [(r["member"], r["reason"]) for r in load.components.quarantine.collect()] == [
-        ("fuel_pump", "conflicting_systems")]
+        ("fuel_pump", "system_conflict")]
 
 
 def test_long_requester_is_quarantined(spark):
