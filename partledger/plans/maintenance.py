@@ -165,14 +165,12 @@ def refresh_warehouse(spark: SparkSession, status_log_path: str, messages_path:
         "components": components, "parts": parts, "users": users, "orders": orders})
     for name, (path, _) in written.items():
         publish_table(spark, name, path)
-    view = spark.sql(
-        "SELECT o.supplier_uuid AS order_uuid, c.component_name, c.system_name, "
+    spark.sql(
+        "CREATE OR REPLACE VIEW legacy_data AS SELECT o.supplier_uuid AS order_uuid, c.component_name, c.system_name, "
         "p.manufacturer_id, p.part_no, o.serial_no, o.status, o.status_date, "
         "u.user_name AS ordered_by, o.comp_priority "
         "FROM orders o JOIN components c ON o.component_id = c.component_id "
         "JOIN parts p ON o.part_id = p.part_id JOIN users u ON o.ordered_by = u.user_id")
-    spark.sql("DROP VIEW IF EXISTS legacy_data")
-    view.createOrReplaceTempView("legacy_data")
     audits_path = f"{version_root}/audits"
     write_parquet(quality.audit_warehouse(spark.table("orders"), spark.table("components"),
                                           spark.table("parts"), spark.table("users")), audits_path, count_rows=False)

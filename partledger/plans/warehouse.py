@@ -43,29 +43,32 @@ class Inputs:
     known_users: DataFrame
     order_facts: DataFrame
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Inputs":
-        """Read all input tables from one folder, schemas checked."""
-        return cls(*(read_table(spark, data_dir, name) for name in (
-            "status_log", "order_messages", "known_components", "known_parts", "known_users",
-            "order_facts")))
-
-    def without_history(self) -> "Inputs":
-        """The same feeds with empty previous dimensions and fact (a rebuild from scratch)."""
-        spark = self.status_log.sparkSession
-        return Inputs(
-            self.status_log, self.order_messages,
-            spark.createDataFrame([], schemas.COMPONENTS),
-            spark.createDataFrame([], schemas.KNOWN_PARTS),
-            spark.createDataFrame([], schemas.USERS),
-            spark.createDataFrame([], schemas.ORDER_FACTS),
-        )
+    @staticmethod
+    def from_folder(spark: SparkSession, data_dir: str) -> "FolderInputs":
+        """The input tables of one folder; each is opened, and its schema checked, on first use."""
+        return FolderInputs(spark, data_dir)
+
+
+class FolderInputs:
+    """The tables of :class:`Inputs`, read from a folder when they are asked for."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def __getattr__(self, name: str) -> DataFrame:
+        # Called only for attributes that are not set yet.
+        if name not in Inputs.__dataclass_fields__:
+            raise AttributeError(name)
+        table = read_table(self.spark, self.data_dir, name)
+        setattr(self, name, table)
+        return table
 
 
 class WarehouseLoad:
     """Every stage of one load, built lazily from :class:`Inputs`."""
 
-    def __init__(self, inputs: Inputs, materialize: bool = False):
+    def __init__(self, inputs: Inputs | FolderInputs, materialize: bool = False):
         self.inputs = inputs
         self.materialize = materialize
 
