@@ -86,11 +86,9 @@ def ingest_order_messages(spark: SparkSession, messages_path: str, staging_root:
 
     Invalid messages go to the ``message_quarantine`` table with offset and reason.
     """
-    load = WarehouseLoad(Inputs(
+    load = WarehouseLoad(Inputs.first_load(
         spark.createDataFrame([], schemas.STATUS_LOG),
-        read_checked(spark, messages_path, schemas.ORDER_MESSAGES, "order_messages"),
-        *(spark.createDataFrame([], s) for s in (schemas.COMPONENTS, schemas.KNOWN_PARTS, schemas.USERS,
-                                                 schemas.ORDER_FACTS))))
+        read_checked(spark, messages_path, schemas.ORDER_MESSAGES, "order_messages")))
     version = _version()
     staged_path = f"{staging_root}/raw_streaming_data/{version}"
     quarantine_path = f"{staging_root}/message_quarantine/{version}"
@@ -150,10 +148,8 @@ def refresh_warehouse(spark: SparkSession, status_log_path: str, messages_path:
     catalog at it, publishes the ``legacy_data`` view and keeps the four order
     audits. Keys are repeatable: a rerun on the same input writes identical tables.
     """
-    inputs = Inputs(read_checked(spark, status_log_path, schemas.STATUS_LOG, "status_log"),
-                    read_checked(spark, messages_path, schemas.ORDER_MESSAGES, "order_messages"),
-                    *(spark.createDataFrame([], s) for s in (schemas.COMPONENTS, schemas.KNOWN_PARTS,
-                                                             schemas.USERS, schemas.ORDER_FACTS)))
+    inputs = Inputs.first_load(read_checked(spark, status_log_path, schemas.STATUS_LOG, "status_log"),
+                               read_checked(spark, messages_path, schemas.ORDER_MESSAGES, "order_messages"))
     load = WarehouseLoad(inputs, materialize=True)
     components, parts, users = load.components.table, load.parts.table, load.users.table
     orders = load.orders

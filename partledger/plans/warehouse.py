@@ -48,6 +48,13 @@ class Inputs:
         """The input tables of one folder; each is opened, and its schema checked, on first use."""
         return FolderInputs(spark, data_dir)
 
+    @classmethod
+    def first_load(cls, status_log: DataFrame, order_messages: DataFrame) -> "Inputs":
+        """The feeds of a load that starts from an empty warehouse."""
+        spark = status_log.sparkSession
+        return cls(status_log, order_messages, *(spark.createDataFrame([], s) for s in (
+            schemas.COMPONENTS, schemas.KNOWN_PARTS, schemas.USERS, schemas.ORDER_FACTS)))
+
 
 class FolderInputs:
     """The tables of :class:`Inputs`, read from a folder when they are asked for."""

@@ -56,7 +56,8 @@ def test_existing_keys_never_change(spark, small_dir):
 
 
 def test_refresh_twice_writes_identical_tables(spark, small_dir):
-    feeds = Inputs.from_folder(spark, small_dir).without_history()
+    tables = Inputs.from_folder(spark, small_dir)
+    feeds = Inputs.first_load(tables.status_log, tables.order_messages)
     a = WarehouseLoad(feeds, materialize=True)
     b = WarehouseLoad(feeds, materialize=True)
     for pick in (lambda w: w.orders, lambda w: w.components.table, lambda w: w.users.table, lambda w: w.parts.table):
