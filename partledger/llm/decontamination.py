@@ -194,13 +194,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window_words: int
     blocks = [phrases_of(items, window_words) for items in _item_blocks(benchmark)]
     nothing = phrases_of([("", "-none-")]) if not any(blocks) else None
     for phrases in [b for b in blocks if b] or [nothing]:
-        sent = documents.sparkSession.sparkContext.broadcast(phrases)
-
-        def search(batches: Iterator[pa.RecordBatch], sent=sent, count_only=phrases is nothing) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], phrases=phrases, count_only=phrases is nothing) -> Iterator[pa.RecordBatch]:
             table = word_bytes()
             for batch in batches:
                 texts = batch.column(at)
-                n_words, found = _search_batch(texts, sent.value, table)
+                n_words, found = _search_batch(texts, phrases, table)
                 passages, items = batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
                 for row, (words, names) in ({} if count_only else found).items():
                     spans = np.array(words + [(p["first"], p["last"]) for p in passages[row]])

@@ -13,7 +13,6 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -43,12 +42,10 @@ ASIDE_CLASSES = re.compile(
     r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
 
 
-@lru_cache(maxsize=1 << 16)
 def _role(parent: int, name: str, classes: str) -> int:
     return xxhash.xxh64_intdigest(f"{parent}/{name}.{classes}") >> 1
 
 
-@lru_cache(maxsize=1 << 12)
 def _is_aside(name: str, classes: str, in_article: bool) -> bool:
     return (name in ASIDE_ELEMENTS or (name == "header" and not in_article)
             or (name not in ("html", "body", "article", "main") and bool(ASIDE_CLASSES.search(classes))))

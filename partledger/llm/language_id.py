@@ -163,17 +163,15 @@ def name_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFra
 
     A text that is null or has no letter is ``und`` with score 0, and so are all without a network.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(network)
-
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            known = np.array([sent.value is not None and t.is_valid and bool(_LETTER.search(t.as_py())) for t in texts], bool)
+            known = np.array([network is not None and t.is_valid and bool(_LETTER.search(t.as_py())) for t in texts], bool)
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.any():
-                found = sent.value.score(texts)
+                found = network.score(texts)
                 best = found.argmax(axis=1)
-                names[known] = np.array(sent.value.languages, object)[best[known]]
+                names[known] = np.array(network.languages, object)[best[known]]
                 scores[known] = np.clip(found.max(axis=1)[known], 0, 1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,25 +71,23 @@ def pieces(column: pa.Array, table: np.ndarray, piece_bytes: int = PIECE_BYTES)
         first = last
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << bits
-    inverse = pow(_FACTOR, -1, 1 << 64)
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, f, np.uint64)], dtype=np.uint64)
-                 for f in (_FACTOR, inverse))
+def _powers(factor: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a factor, modulo 2**64."""
+    powers = np.full(n, factor, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64, out=powers)
 
 
 def prefix_hashes(folded: np.ndarray) -> np.ndarray:
     """Running sums from which :func:`span_hashes` gets the hash of any span."""
-    power, _ = _powers(max(16, int(len(folded)).bit_length()))
     sums = np.zeros(len(folded) + 1, np.uint64)
-    np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * power[:len(folded)], out=sums[1:])
+    np.cumsum((folded.astype(np.uint64) + np.uint64(1)) * _powers(_FACTOR, len(folded)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of spans of bytes: the same for the same bytes, wherever they are."""
-    _, inverse = _powers(max(16, int(len(sums) - 1).bit_length()))
+    inverse = _powers(pow(_FACTOR, -1, 1 << 64), len(sums))
     mixed = (sums[end] - sums[start]) * inverse[start]
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)

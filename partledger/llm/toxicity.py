@@ -203,13 +203,12 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Texts without words, null ones included, get 0. An input column ``toxicity`` is replaced.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.drop("toxicity")
     at = rows.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sent.value.score(batch.column(at)))],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch.column(at)))],
                                              [*batch.schema.names, "toxicity"])
 
     return rows.mapInArrow(score, rows.withColumn("toxicity", F.lit(0.0)).schema)
