@@ -63,6 +63,10 @@ def read_page(page: str) -> Iterator[tuple[str | None, int, bool, bool, bool]]:
         name = (token["name"] or "").lower()
         if not name:
             continue
+        if name == "br":
+            # A line break parts words, but is no new block.
+            yield "\n", stack[-1][1], False, stack[-1][2], stack[-1][3]
+            continue
         if token["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
@@ -126,40 +130,66 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     return ""
 
 
+def open_texts(page: str) -> set[int]:
+    """Tokens of the texts that a page without an article consists of; none for a page with one."""
+    found = set()
+    for text, role, _, aside, article in read_page(page):
+        if text is None or aside:
+            continue
+        if article and html.unescape(text).strip():
+            return set()
+        if not article and not text.isspace():
+            found.add(_text_token(role, text.strip()))
+    return found
+
+
 def host_of(url: Column) -> Column:
     """Host of a URL in lower case; empty for a null URL and for one without a host."""
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]*)", 1))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """``host`` and ``template`` (its recurring texts, as tokens) from ``pages`` (host, html).
+    """The recurring texts of each host, as ``host`` and ``token``, from ``pages`` (host, page, html).
 
     Occurrence vectors are compared by a sum of hashes over a host's different pages, which
-    partial aggregation reduces before anything moves. Pages with the same content count once.
+    partial aggregation reduces before anything moves. Pages with the same content have the
+    same ``page`` and count once. The texts of one class stand on the same pages, so no more
+    come together than a page holds.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
-                hosts, marks, tokens, elements, counts = [], [], [], [], []
-                for host, page in zip(batch.column("host")[first:first + 200], batch.column("html")[first:first + 200], strict=True):
-                    text = page.as_py() or ""
-                    found = page_tokens(text)
-                    hosts += [host.as_py()] * len(found)
-                    marks += [xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1] * len(found)
-                    tokens += [token for token, _ in found]
-                    elements += [is_element for _, is_element in found]
-                    counts += found.values()
+                part = batch.slice(first, 200)
+                found = [page_tokens(page.as_py() or "") for page in part.column("html")]
+                row = pa.array([i for i, counts in enumerate(found) for _ in counts], pa.int64())
+                keys = [key for counts in found for key in counts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hosts, pa.string()), pa.array(marks, pa.int64()), pa.array(tokens, pa.int64()),
-                     pa.array(elements, pa.bool_()), pa.array(counts, pa.int64())], ["host", "page", "token", "element", "n"])
+                    [part.column("host").take(row), part.column("page").take(row), pa.array([k[0] for k in keys], pa.int64()),
+                     pa.array([k[1] for k in keys], pa.bool_()), pa.array([n for counts in found for n in counts.values()], pa.int64())],
+                    ["host", "page", "token", "element", "n"])
 
-    tokens = pages.select("host", "html").mapInArrow(read, "host string, page long, token long, element boolean, n long")
+    tokens = pages.select("host", "page", "html").mapInArrow(read, "host string, page long, token long, element boolean, n long")
     vectors = (tokens.distinct().groupBy("host", "token", "element")
                .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"))
                .where(F.col("pages") >= min_pages))
     return (vectors.groupBy("host", "vector")
             .agg(F.max("element").alias("element"), F.collect_list(F.when(~F.col("element"), F.col("token"))).alias("texts"))
-            .where("element").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template")))
+            .where("element").select("host", F.explode("texts").alias("token")))
+
+
+def page_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
+    """``host``, ``page`` and ``template``: the texts of each page without an article that belong to its host's template."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted(open_texts(page.as_py() or "")) for page in batch.column("html")]
+            row = pa.array([i for i, tokens in enumerate(found) for _ in tokens], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host").take(row), batch.column("page").take(row), pa.array([t for tokens in found for t in tokens], pa.int64())],
+                ["host", "page", "token"])
+
+    texts = pages.select("host", "page", "html").mapInArrow(read, "host string, page long, token long")
+    return (texts.join(deduce_templates(pages, min_pages), ["host", "token"])
+            .groupBy("host", "page").agg(F.collect_set("token").alias("template")))
 
 
 def extract_text(pages: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -169,19 +199,15 @@ def extract_text(pages: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFrame
     are joined by line breaks. A null or empty page gives an empty text. Repeated rows each
     give a row; other columns are ignored.
     """
-    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    templates = materialize(deduce_templates(hosted, min_pages), "page-templates")
+    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"))
+    templates = materialize(page_templates(hosted, min_pages), "page-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, frozenset[int]] = {}
         for batch in batches:
-            texts = []
-            for host, page, template in zip(batch.column("host"), batch.column("html"), batch.column("template"), strict=True):
-                if host.as_py() not in known:
-                    known = {host.as_py(): frozenset(template.as_py() or ())}
-                texts.append(main_text(page.as_py() or "", known[host.as_py()]))
+            texts = [main_text(page.as_py() or "", frozenset(template.as_py() or ()))
+                     for page, template in zip(batch.column("html"), batch.column("template"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return hosted.join(templates, "host", "left").mapInArrow(extract, f"page_id {kind}, url string, text string")
+    return hosted.join(templates, ["host", "page"], "left").mapInArrow(extract, f"page_id {kind}, url string, text string")
