@@ -7,7 +7,6 @@ A text is the average of its windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,8 +28,6 @@ TRAIN_WINDOWS = 2
 BATCH = 256
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _symbols() -> np.ndarray:
     """Table from byte to symbol: letters in lower case, bytes beyond ASCII, and 1 for all else; 0 pads."""
@@ -166,7 +163,7 @@ def name_languages(documents: DataFrame, network: ByteNetwork | None) -> DataFra
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            known = np.array([network is not None and t.is_valid and bool(_LETTER.search(t.as_py())) for t in texts], bool)
+            known = np.array([network is not None and t.is_valid and any(map(str.isalpha, t.as_py())) for t in texts], bool)
             names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             if known.any():
                 found = network.score(texts)

@@ -132,6 +132,7 @@ def mix_sources(documents: DataFrame, size: Column, identity: list[str], quality
     rows = materialize(keyed.select("source", "size", "key"), "mix-keys")
     cuts = materialize(source_cuts(rows, weights, max_epochs), "mix-cuts").alias("t")
     kept = [F.col(f"r.{c}") for c in keyed.columns if c != "key"]
-    copies = F.col("epochs") + taken_once(fill=True).cast("int")
+    # Only rows without words could come after the last whole pass.
+    copies = F.least(F.col("epochs") + taken_once(fill=True).cast("int"), F.lit(max_epochs))
     return (keyed.alias("r").join(cuts, F.col("r.source").eqNullSafe(F.col("t.source")))
             .select(*kept, copies.alias("copies"), "source_size", "target"))

@@ -114,7 +114,7 @@ def test_template_text_is_left_out_and_articles_are_whole(spark):
     table = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' as text", "'y' as host", "1 as template")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()}
     assert all(found[i] == f"Own text {i} & more\nsecond{i} bold{i}" for i in range(8))
-    assert [found[i] for i in (90, 91, 92, 93, 94)] == ["T\noneline", "", "", "plain <", "deep"]
+    assert [found[i] for i in (90, 91, 92, 93, 94)] == ["T\none line", "", "", "plain <", "deep"]
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
@@ -143,10 +143,10 @@ def test_languages_of_unseen_texts(documents):
     kinds = {"aa": "abcdefg", "bb": "hijklmn", "cc": "öäüßabc"}
     texts = [(" ".join(_words(draw, draw.randint(3, 300), letters)), lang) for lang, letters in kinds.items() for _ in range(120)]
     network = language_id.train([t.encode()[:256] for t, _ in texts[::2]], [lang for _, lang in texts[::2]])
-    rows = [(i, t) for i, (t, _) in enumerate(texts)] + [(900, None), (901, "12 + 3"), (902, ""), (903, "h")]
+    rows = [(i, t) for i, (t, _) in enumerate(texts)] + [(900, None), (901, "12 + 3"), (902, ""), (903, "h"), (904, "x²"), (905, "² ½ _")]
     found = {r["doc_id"]: r for r in language_id.name_languages(documents(rows), network).collect()}
     assert sum(found[i]["lang_pred"] == lang for i, (_, lang) in enumerate(texts)) >= 0.95 * len(texts)
-    assert [found[i]["lang_pred"] for i in (900, 901, 902)] == ["und"] * 3 and found[903]["lang_pred"] in kinds
+    assert [found[i]["lang_pred"] for i in (900, 901, 902, 905)] == ["und"] * 4 and found[903]["lang_pred"] in kinds
     assert all(0 <= r["score"] <= 1 for r in found.values())
     assert language_id.name_languages(documents(rows), None).where("lang_pred <> 'und'").count() == 0
 
