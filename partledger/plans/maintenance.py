@@ -6,15 +6,14 @@ Write discipline, the same in every job:
   folder under the session's ``spark.checkpoint.dir``, which on a cluster is
   shared storage), never to a machine-local path;
 * new content goes to a new versioned folder; rules are checked on the new
-  data *before* anything visible changes; only then are the catalog tables
-  pointed at the new folders (``ALTER TABLE ... SET LOCATION``), so a
-  stop midway leaves the previous version readable and complete;
+  data *before* anything visible changes; only then is the new version committed
+  (see ``versions``) and are the catalog tables pointed at it, so a stop midway
+  leaves the previous version readable and complete;
 * row counts are observed during the write, not by a second scan.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from partledger import schemas
 from partledger.operators import quality
+from partledger.plans.versions import commit, new_version, publish_table
 from partledger.plans.warehouse import Inputs, WarehouseLoad
 from partledger.session import new_work_dir
 from partledger.sources.staging import bag_equal, materialize, read_if_present, write_parquet
@@ -32,24 +32,6 @@ class RuleViolation(RuntimeError):
     """New warehouse content breaks a rule; nothing was replaced."""
 
 
-def _version() -> str:
-    return uuid.uuid4().hex[:16]
-
-
-def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point catalog table ``name`` at the Parquet folder ``path`` (a metadata-only switch).
-
-    The table is external: switching it never deletes the folder of the previous
-    version, which stays readable until a retention job removes it.
-    """
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    return spark.table(name)
-
-
 def _raise_if_any(violations: DataFrame, what: str) -> None:
     """Refuse when there are violations; all of them are stored, and the message names the first few."""
     stored = materialize(violations, "refused")
@@ -76,7 +58,7 @@ def ingest_status_log(spark: SparkSession, log_path: str, staging_root: str) ->
     staged unchanged; the number staged is observed during the write.
     """
     df = read_checked(spark, log_path, schemas.STATUS_LOG, "status_log")
-    path = f"{staging_root}/raw_batch_data/{_version()}"
+    path = f"{staging_root}/raw_batch_data/{new_version()}"
     rows = write_parquet(df, path)
     return StagedFeed(publish_table(spark, "raw_batch_data", path), rows, path)
 
@@ -89,7 +71,7 @@ def ingest_order_messages(spark: SparkSession, messages_path: str, staging_root:
     load = WarehouseLoad(Inputs.first_load(
         spark.createDataFrame([], schemas.STATUS_LOG),
         read_checked(spark, messages_path, schemas.ORDER_MESSAGES, "order_messages")))
-    version = _version()
+    version = new_version()
     staged_path = f"{staging_root}/raw_streaming_data/{version}"
     quarantine_path = f"{staging_root}/message_quarantine/{version}"
     rows = write_parquet(load.staged_messages, staged_path)
@@ -144,8 +126,7 @@ def refresh_warehouse(spark: SparkSession, status_log_path: str, messages_path:
     Reads both feeds with explicit schemas, quarantines invalid messages,
     conflicting names and conflicting orders with a reason, validates the new
     dimensions and fact (unique, not-null, length and reference rules), and only
-    then writes a new version of components, parts, users and orders, points the
-    catalog at it, publishes the ``legacy_data`` view and keeps the four order
+    then writes components, parts, users and orders, commits them as one version, publishes the ``legacy_data`` view and keeps the four order
     audits. Keys are repeatable: a rerun on the same input writes identical tables.
     """
     inputs = Inputs.first_load(read_checked(spark, status_log_path, schemas.STATUS_LOG, "status_log"),
@@ -156,11 +137,10 @@ def refresh_warehouse(spark: SparkSession, status_log_path: str, messages_path:
     _raise_if_any(quality.dimension_violations(components, parts, users, load.components.added, load.users.added)
                   .unionByName(quality.fact_violations(orders, components, parts, users)), "refresh")
 
-    version_root = f"{warehouse_root}/versions/{_version()}"
+    version_root = f"{warehouse_root}/versions/{new_version()}"
     written = _write_tables(spark, version_root, {
         "components": components, "parts": parts, "users": users, "orders": orders})
-    for name, (path, _) in written.items():
-        publish_table(spark, name, path)
+    commit(spark, warehouse_root, version_root)
     spark.sql(
         "CREATE OR REPLACE VIEW legacy_data AS SELECT o.supplier_uuid AS order_uuid, c.component_name, c.system_name, "
         "p.manufacturer_id, p.part_no, o.serial_no, o.status, o.status_date, "
@@ -188,7 +168,7 @@ def merge_orders_fact(spark: SparkSession, data_dir: str, warehouse_root: str) -
     load = WarehouseLoad(Inputs.from_folder(spark, data_dir), materialize=True)
     components, parts, users = load.components.table, load.parts.table, load.users.table
     merged = load.merged_orders()
-    version_root = f"{warehouse_root}/versions/{_version()}"
+    version_root = f"{warehouse_root}/versions/{new_version()}"
     written = _write_tables(spark, version_root, {"components": components, "parts": parts, "users": users,
                                                   "orders": merged})
     new = {name: spark.read.parquet(path) for name, (path, _) in written.items()}
@@ -196,8 +176,7 @@ def merge_orders_fact(spark: SparkSession, data_dir: str, warehouse_root: str) -
                                                load.components.added, load.users.added)
                   .unionByName(quality.fact_violations(new["orders"], new["components"], new["parts"],
                                                        new["users"])), "merge")
-    for name, (path, _) in written.items():
-        publish_table(spark, name, path)
+    commit(spark, warehouse_root, version_root)
     return spark.table("orders")
 
 
@@ -243,38 +222,68 @@ def archive_old_orders(spark: SparkSession, facts: DataFrame, archive_root: str,
     key = ["order_id", "supplier_uuid"]
     already = read_if_present(spark, archive_path)
     (old if already is None else old.join(already, key, "left_anti")).write.mode("append").parquet(archive_path)
-    live_path = f"{live_root}/order_facts/{_version()}"
+    live_path = f"{live_root}/order_facts/{new_version()}"
     write_parquet(facts.where(~is_old), live_path, count_rows=False)
     live = publish_table(spark, "live_order_facts", live_path)
     return spark.read.parquet(archive_path).join(old, key, "left_semi"), live
 
 
+def _drop_references(facts: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """``facts`` with ``column`` null where it points to one of the ids in ``gone`` (gone_id)."""
+    flagged = facts.join(gone.distinct(), F.col(column) == F.col("gone_id"), "left")
+    return flagged.withColumn(column, F.when(F.col("gone_id").isNull(), F.col(column))).select(*facts.columns)
+
+
+def _replace_tables(spark: SparkSession, out_root: str, tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Write all tables as new versions before the catalog is switched to any of them."""
+    version = new_version()
+    paths = {name: f"{out_root}/{name}/{version}" for name in tables}
+    for name, df in tables.items():
+        write_parquet(df, paths[name], count_rows=False)
+    return [publish_table(spark, name, path) for name, path in paths.items()]
+
+
 def delete_components(spark: SparkSession, components: DataFrame, facts: DataFrame, names: DataFrame,
-                      out_root: str, deleted_users: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                      out_root: str) -> tuple[DataFrame, DataFrame]:
     """Delete components by exact name and null the fact's references to them.
 
     ``names`` is a one-column frame of component names; names absent from the
-    dimension are ignored. Deleting a user that an order references is refused
-    (the fact's foreign key has no null action). Returns (remaining components,
-    updated fact), both written as new versions before the catalog is switched.
+    dimension are ignored. Returns (remaining components, updated fact).
     """
-    if deleted_users is not None:
-        referenced = facts.join(deleted_users.select(F.col(deleted_users.columns[0]).alias("ordered_by")),
-                                "ordered_by", "left_semi")
-        if referenced.limit(1).count():
-            raise RuleViolation("refused: a user to delete is referenced by an order")
-    to_delete = names.select(F.col(names.columns[0]).alias("component_name")).distinct()
-    gone = components.join(to_delete, "component_name", "left_semi").select(F.col("component_id").alias("gone_id"))
-    kept = components.join(gone, components["component_id"] == gone["gone_id"], "left_anti")
-    flagged = facts.join(gone, facts["component_id"] == gone["gone_id"], "left")
-    updated = flagged.withColumn(
-        "component_id", F.when(F.col("gone_id").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("component_id"))
-    ).select(*facts.columns)
-    version = _version()
-    comp_path, fact_path = f"{out_root}/components/{version}", f"{out_root}/order_facts/{version}"
-    write_parquet(kept, comp_path, count_rows=False)
-    write_parquet(updated, fact_path, count_rows=False)
-    return publish_table(spark, "components", comp_path), publish_table(spark, "order_facts", fact_path)
+    chosen = names.select(F.col(names.columns[0]).alias("component_name"))
+    gone = components.join(chosen, "component_name", "left_semi").select(F.col("component_id").alias("gone_id"))
+    kept, updated = _replace_tables(spark, out_root, {
+        "components": components.join(chosen, "component_name", "left_anti").select(*components.columns),
+        "order_facts": _drop_references(facts, "component_id", gone)})
+    return kept, updated
+
+
+def delete_parts(spark: SparkSession, parts: DataFrame, facts: DataFrame, chosen: DataFrame,
+                 out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Delete parts by (manufacturer_id, part_no) and null the fact's references to them.
+
+    Pairs absent from the dimension are ignored; a null part number matches parts
+    entered without one. Returns (remaining parts, updated fact).
+    """
+    pairs = chosen.select(F.col("manufacturer_id").alias("m"), F.col("part_no").alias("n"))
+    same = F.col("manufacturer_id").eqNullSafe(F.col("m")) & F.col("part_no").eqNullSafe(F.col("n"))
+    gone = parts.join(pairs, same, "left_semi").select(F.col("part_id").alias("gone_id"))
+    kept, updated = _replace_tables(spark, out_root, {
+        "parts": parts.join(pairs, same, "left_anti"), "order_facts": _drop_references(facts, "part_id", gone)})
+    return kept, updated
+
+
+def delete_users(spark: SparkSession, users: DataFrame, facts: DataFrame, names: DataFrame, out_root: str) -> DataFrame:
+    """Delete users by exact name; refused as a whole when an order refers to one of them.
+
+    ``names`` is a one-column frame of user names; names absent from the dimension are
+    ignored. Returns the remaining users.
+    """
+    chosen = names.select(F.col(names.columns[0]).alias("user_name"))
+    gone = users.join(chosen, "user_name", "left_semi")
+    held = gone.join(facts.select(F.col("ordered_by").alias("user_id")), "user_id", "left_semi")
+    _raise_if_any(held.select(F.lit("user of an order").alias("rule"), F.col("user_name").alias("detail")), "delete")
+    return _replace_tables(spark, out_root, {"users": users.join(chosen, "user_name", "left_anti").select(*users.columns)})[0]
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,3 +358,17 @@ def delete_components_job(spark: SparkSession, data_dir: str, names: list[str] |
     _, facts = delete_components(spark, inputs.known_components, inputs.order_facts, chosen,
                                  new_work_dir(spark, "delete"))
     return facts
+
+
+def delete_parts_job(spark: SparkSession, data_dir: str, parts: list[tuple[int, int | None]] | None = None) -> DataFrame:
+    """Delete the given (manufacturer_id, part_no) pairs and return the updated fact; without any nothing changes."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    chosen = spark.createDataFrame(list(parts or ()), "manufacturer_id long, part_no long")
+    return delete_parts(spark, inputs.known_parts, inputs.order_facts, chosen, new_work_dir(spark, "delete"))[1]
+
+
+def delete_users_job(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Delete the named users, unless an order refers to one, and return those left; without names nothing changes."""
+    inputs = Inputs.from_folder(spark, data_dir)
+    chosen = spark.createDataFrame([(n,) for n in names or ()], "user_name string")
+    return delete_users(spark, inputs.known_users, inputs.order_facts, chosen, new_work_dir(spark, "delete"))

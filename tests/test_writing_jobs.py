@@ -12,7 +12,7 @@ from partledger import schemas
 from partledger.operators import recovery
 from partledger.operators.components import component_roots
 from partledger.operators.history import order_moments
-from partledger.plans import ledger, maintenance
+from partledger.plans import ledger, maintenance, versions
 from partledger.sources.messages import classify_messages
 from partledger.streaming import alerts, load_orders, messages
 
@@ -46,6 +46,40 @@ def test_deleting_nothing_changes_nothing(spark, small_dir):
     assert after.where(F.col("component_id") == name["component_id"]).count() == 0
 
 
+def test_deleted_parts_leave_orders_and_users_of_orders_stay(spark, small_dir):
+    facts = spark.read.parquet(f"{small_dir}/order_facts.parquet")
+    parts = spark.read.parquet(f"{small_dir}/known_parts.parquet")
+    part = parts.join(facts, "part_id", "left_semi").where("part_no is not null").first()
+    after = maintenance.delete_parts_job(spark, small_dir, [(part["manufacturer_id"], part["part_no"]), (-1, None)])
+    assert after.count() == facts.count() and after.where(F.col("part_id") == part["part_id"]).count() == 0
+    assert facts.exceptAll(after).where(F.col("part_id") != part["part_id"]).count() == 0
+
+    users = spark.read.parquet(f"{small_dir}/known_users.parquet").withColumnRenamed("user_id", "ordered_by")
+    busy = users.join(facts, "ordered_by", "left_semi").first()["user_name"]
+    with pytest.raises(maintenance.RuleViolation, match=busy):
+        maintenance.delete_users_job(spark, small_dir, [busy])
+    assert maintenance.delete_users_job(spark, small_dir).count() == users.count()
+    idle = users.join(facts, "ordered_by", "left_anti").first()
+    if idle:
+        assert maintenance.delete_users_job(spark, small_dir, [idle["user_name"]]).count() == users.count() - 1
+
+
+def test_readers_see_one_version_until_the_next_is_committed(spark, small_dir, scratch_dir):
+    assert versions.current_tables(spark, scratch_dir) == {}
+    assert versions.ensure_tables(spark, scratch_dir) == ["components", "parts", "users", "orders"]
+    assert {n: (t.count(), t.schema) for n, t in versions.current_tables(spark, scratch_dir).items()} == {
+        n: (0, s) for n, s in versions.TABLES.items()}
+    feeds = [f"{small_dir}/{name}.parquet" for name in ("status_log", "order_messages")]
+    counts = {r["table_name"]: r["row_count"] for r in maintenance.refresh_warehouse(spark, *feeds, scratch_dir).counts.collect()}
+    loaded = versions.current_tables(spark, scratch_dir)
+    assert all(t.count() == counts[n] == spark.table(n).count() > 0 for n, t in loaded.items())
+    # A load that stops before its commit changes nothing for readers.
+    spark.range(1).write.parquet(f"{scratch_dir}/versions/unfinished/components")
+    assert versions.current_tables(spark, scratch_dir)["components"].count() == counts["components"]
+    versions.empty_tables(spark, scratch_dir)
+    assert all(spark.table(n).count() == 0 for n in counts) and loaded["orders"].count() == counts["orders"]
+
+
 def test_a_refused_load_keeps_every_offender(spark):
     found = spark.range(50).select(F.lit("unique").alias("rule"), F.col("id").cast("string").alias("detail"))
     with pytest.raises(maintenance.RuleViolation, match="50 violations") as error:
