@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partledger.llm import decontamination, jobs, mixing, sharding, simhash_dedup, toxicity
+from partledger.llm import decontamination, jobs, sharding, simhash_dedup, toxicity
 from partledger.sources.staging import materialize
 
 #: Documents with this probability of toxicity or more are rejected.
@@ -42,12 +42,16 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source up to its target; a document taken several times gives as many rows."""
-    words = mixing.word_count(F.col("text"))
-    quality = mixing.prose_weight(words, F.coalesce(F.char_length("text"), F.lit(0)))
-    mixed = mixing.mix_sources(docs, words, ["doc_id"], quality)
-    return (mixed.where("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    """Take each source up to its target; a document taken several times gives as many rows.
+
+    Documents with the same doc_id and source are taken equally often, so these two find the copies.
+    """
+    taken = (jobs.mix_by_quality(spark, docs, sf_dir).where("copies > 0")
+             .select("doc_id", "source", "copies").distinct().alias("t"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source"))
+    # Hashing the short rows spares sorting the documents.
+    return (docs.alias("d").join(taken.hint("shuffle_hash"), same)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("d.*"))
 
 
 def shard_evenly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

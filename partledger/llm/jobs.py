@@ -68,12 +68,20 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def mix_by_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """How often the mix takes each of ``documents``, without their texts; those labelled good come first more often.
+
+    Texts are left behind before the labels are joined, so that only ids, sources and sizes move.
+    """
+    sizes = materialize(documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "mix-sizes")
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    judged = materialize(sizes.join(labels, "doc_id", "left"), "mix-qualities")
+    return mixing.mix_sources(judged, F.col("size"), ["doc_id"], mixing.label_weight(F.col("quality")))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix takes; prose comes first more often than fragments."""
-    documents = materialize(_table(spark, data_dir, "documents").select(
-        "doc_id", "source", mixing.word_count(F.col("text")).alias("words"),
-        F.coalesce(F.char_length("text"), F.lit(0)).alias("chars")), "mix-sizes")
-    mixed = mixing.mix_sources(documents, F.col("words"), ["doc_id"], mixing.prose_weight(F.col("words"), F.col("chars")))
+    """How many words of each document the mix takes; documents labelled good come first more often."""
+    mixed = mix_by_quality(spark, _table(spark, data_dir, "documents"), data_dir)
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).cast("long").alias("taken"))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from partledger.llm import jobs
 
 
 def test_stages_keep_columns_and_take_effect(spark, small_dir):
@@ -20,3 +23,15 @@ def test_stages_keep_columns_and_take_effect(spark, small_dir):
     assert sharded.count() == kept[4]
     assert sharded.select("shard", "slot").distinct().count() == kept[4]
     assert all(stage(spark, docs.limit(0), small_dir).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_documents_labelled_good_are_mixed_in_more_often(spark, scratch_dir):
+    text = F.lit("the same words in every text " * 10)
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") < 2000, "a").otherwise("b").alias("source"))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).write.parquet(f"{scratch_dir}/labels.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, docs, scratch_dir)
+    told = jobs.mix_documents(spark, scratch_dir).where("taken > 0").withColumn("source", F.when(F.col("doc_id") < 2000, "a").otherwise("b"))
+    for taken in (mixed, told):
+        kept = {r["good"]: r["count"] for r in taken.where("source = 'b'").groupBy((F.col("doc_id") % 2).alias("good")).count().collect()}
+        assert kept[1] > 1.2 * kept[0]
