@@ -23,9 +23,11 @@ _VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGN = re.compile(rf"""(?i:password|passwd|secret|token|api_?key){_VALUE}([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_LOGIN = re.compile(rf"""\b(?i:user(?:_?name)?|login|account|client_?id){_VALUE}([A-Za-z0-9._@-]{{3,}})""", re.ASCII)
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}={0,2}")
-_ADDRESS = re.compile(r"""https?://[^\s"'<>]+|(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?![\w.])""", re.ASCII)
+_LOGIN = re.compile(rf"""(?<![A-Za-z0-9])(?i:user(?:_?name)?|login|account|client_?id){_VALUE}([A-Za-z0-9._@-]{{3,}})""", re.ASCII)
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}={0,2}")
+_ADDRESS = re.compile(
+    r"""(?:https?|(?<![A-Za-z])[A-Za-z][A-Za-z0-9+-]{0,30})://[^\s"'<>]+"""
+    r"""|(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?::\d{1,5})?(?![\w.])""", re.ASCII)
 
 #: Kinds in the order in which parts with the same start are listed; the first three are strong.
 KINDS = ("assign", "access", "hex", "login", "random", "address")
@@ -68,7 +70,10 @@ def linked_parts(text: str, strong: list[tuple[int, int, int]], reach: int = SCO
     identifiers = [p for p in strong if p[1] == 1] + logins
     if not identifiers:
         return []
-    random = free((m.start(), 4, m.end()) for m in _RANDOM.finditer(text))
+    # A login name that looks random is no secret to itself.
+    taken_by_logins = [(s, e) for s, _, e in logins]
+    random = [p for p in free((m.start(), 4, m.end()) for m in _RANDOM.finditer(text))
+              if not any(s < p[2] and p[0] < e for s, e in taken_by_logins)]
     random = [p for p, ok in zip(random, _near(random, identifiers, reach), strict=True) if ok]
     secrets = [p for p in strong if p[1] != 1] + random
     logins = [p for p, ok in zip(logins, _near(logins, secrets, reach), strict=True) if ok]

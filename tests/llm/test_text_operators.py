@@ -105,6 +105,18 @@ def test_weak_parts_need_their_complements(documents):
     assert credentials.find_credentials(documents([])).count() == 0
 
 
+def test_parts_in_an_environment_file_are_linked(documents):
+    # Made-up credentials for this test.
+    secret = "wJa1rXUt" * 5
+    rows = [(1, f"AWS_ACCESS_KEY_ID=AKIA{'B2' * 8}\nAWS_SECRET_ACCESS_KEY={secret}\n"),
+            (2, "DB_USER=deploy\nDB_PASSWORD=made-up-1\nDATABASE_URL=postgres://db.internal/main\n"),
+            (3, "SMTP_USERNAME=mailer\nSMTP_PASSWORD=made-up-2\n"), (4, f"APP_USER={secret}\n"), (5, "DB_URL=postgres://db.internal/main")]
+    found = {(r["doc_id"], s["kind"]): dict(rows)[r["doc_id"]][s["start"]:s["end"]]
+             for r in credentials.find_credentials(documents(rows)).collect() for s in r["spans"]}
+    assert found == {(1, "access"): "AKIA" + "B2" * 8, (1, "random"): secret, (2, "login"): "USER=deploy", (2, "assign"): "PASSWORD=made-up-1",
+                     (2, "address"): "postgres://db.internal/main", (3, "login"): "USERNAME=mailer", (3, "assign"): "PASSWORD=made-up-2"}
+
+
 def test_template_text_is_left_out_and_articles_are_whole(spark):
     page = ("<html><head><title>t</title></head><body><div class=top>Welcome to us</div><nav>menu</nav><div><p>Own text {0} &amp; more"
             "<p>second{0}&nbsp; <b>bold{0}</b></div><div id='comments'>me too</div><footer>f</footer>")
