@@ -26,34 +26,45 @@ TEMPLATE_PAGES = 5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"""|<svg\b(?:"[^"]*"|'[^']*'|[^'">])*(?<=/)>"""
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)"""
     r"|<[!?/][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 #: Elements that end when another of the same name begins beside them.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
-ASIDE_ELEMENTS = frozenset("head nav footer aside form button select menu dialog".split())
+ASIDE_ELEMENTS = frozenset("head nav footer aside button select menu dialog".split())
+#: Whole class names and roles; a compound such as has-sidebar or related-work may say anything.
 ASIDE_CLASSES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|form|menu|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|form|menu|nav\w*|"
+    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?!\S)", re.IGNORECASE)
 
 
 def _role(parent: int, name: str, classes: str) -> int:
     return xxhash.xxh64_intdigest(f"{parent}/{name}.{classes}") >> 1
 
 
-def _is_aside(name: str, classes: str, in_article: bool) -> bool:
-    return (name in ASIDE_ELEMENTS or (name == "header" and not in_article)
-            or (name not in ("html", "body", "article", "main") and bool(ASIDE_CLASSES.search(classes))))
+#: Marks of what is set aside: WRAPPED may still hold the page's article, as a form around the whole page does.
+WRAPPED, ASIDE = 1, 2
 
 
-def read_page(page: str) -> Iterator[tuple[str | None, int, bool, bool, bool]]:
-    """Texts and tags of a page in order: text (None for a tag), role, new block, set aside, in an article."""
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+def _aside_mark(name: str, classes: str, inherited: int, article: int) -> int:
+    """Mark of an element. An article or main element clears WRAPPED, unless it is part of another article."""
+    if name in ASIDE_ELEMENTS:
+        return ASIDE
+    if name in ("article", "main"):
+        return 0 if inherited == WRAPPED and article < 2 else inherited
+    told = name == "form" or (name == "header" and not article) or (name not in ("html", "body") and ASIDE_CLASSES.search(classes))
+    return max(inherited, WRAPPED if told else 0)
+
+
+def read_page(page: str) -> Iterator[tuple[str | None, int, bool, int, int]]:
+    """Texts and tags of a page in order: text (None for a tag), role, new block, mark, 1 in main or 2 in an article."""
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
     at = 0
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -82,9 +93,10 @@ def read_page(page: str) -> Iterator[tuple[str | None, int, bool, bool, bool]]:
                         break
             _, parent, aside, article = stack[-1]
             found = _CLASS.findall(token["rest"]) if "=" in token["rest"] else ()
-            classes = " ".join("".join(f) for f in found)
-            own = (name, _role(parent, name, classes), aside or _is_aside(name, classes, article),
-                   article or name in ("article", "main"))
+            classes = " ".join("".join(f[1:]) for f in found)
+            telling = " ".join("".join(f[1:]) for f in found if f[0].lower() != "id")
+            own = (name, _role(parent, name, classes), _aside_mark(name, telling, aside, article),
+                   max(article, {"main": 1, "article": 2}.get(name, 0)))
             if name not in VOID:
                 stack.append(own)
             yield None, own[1], name not in INLINE, own[2], own[3]

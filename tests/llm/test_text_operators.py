@@ -130,6 +130,14 @@ def test_template_text_is_left_out_and_articles_are_whole(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+def test_articles_survive_the_names_around_them():
+    for wrapper in ('<div class="site has-sidebar">', '<div class="no-sidebar">', "<form action='/'>", '<div class="widget">', "<main><form>"):
+        assert html_text.main_text(f"{wrapper}<nav>menu</nav><article>Own text<form>name</form></article>") == "Own text"
+    inside = '<article><h2 id="social-impact">Impact</h2><section id="related-work">Others</section><p class="related-work">More</p>'
+    assert html_text.main_text(inside + '<div class="comments"><article>me too</article></div></article>') == "Impact\nOthers\nMore"
+    assert html_text.main_text("<aside><article>teaser</article></aside><article>a<svg/>b <svg viewBox='0 0 1 1' />c<svg><text>no</text></svg></article>") == "ab c"
+
+
 def test_unseen_spellings_of_insults_are_found(spark, documents):
     draw = random.Random(6)
     # Made-up insults: stems with endings, some of which only the held-out texts have.
