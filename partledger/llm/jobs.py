@@ -17,6 +17,7 @@ from partledger.llm import (
     language_id,
     mixing,
     sharding,
+    shingle_join,
     simhash_dedup,
     toxicity,
 )
@@ -111,3 +112,8 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
     return html_text.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many shingles it has and the group of similar ones that it is in."""
+    return shingle_join.similar_groups(_table(spark, data_dir, "documents"))
