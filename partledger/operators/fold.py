@@ -121,11 +121,12 @@ def fold_orders(events: DataFrame, users: DataFrame | None) -> DataFrame:
 def mark_cross_feed(folded: DataFrame) -> DataFrame:
     """Add ``in_both_feeds``: the order UUID loads from both feeds.
 
+    An order whose serial number does not fit its column loads from neither.
     The window runs over order-level rows (at most one per feed and UUID), so no
     key can be hot here.
     """
     per_uuid = Window.partitionBy("order_uuid")
-    loads = F.sum(F.col("loadable").cast("int")).over(per_uuid)
+    loads = F.sum((F.col("loadable") & fits_int32("serial_no")).cast("int")).over(per_uuid)
     return folded.withColumn("in_both_feeds", loads >= 2)
 
 

@@ -220,22 +220,15 @@ def build_user_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_batch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load(spark, data_dir).feed_fact_rows(priority=False)
+    return _load(spark, data_dir, materialize=True).feed_fact_rows(priority=False)
 
 
 def build_priority_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load(spark, data_dir).feed_fact_rows(priority=True)
+    return _load(spark, data_dir, materialize=True).feed_fact_rows(priority=True)
 
 
 def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _load(spark, data_dir).conflicts
-
-
-def publish_legacy_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The denormalized view of a load, registered as the temporary view ``legacy_data``."""
-    view = _load(spark, data_dir, materialize=True).legacy_view
-    view.createOrReplaceTempView("legacy_data")
-    return spark.table("legacy_data")
+    return _load(spark, data_dir, materialize=True).conflicts
 
 
 def order_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:

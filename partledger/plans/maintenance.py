@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from partledger import schemas
 from partledger.operators import quality
-from partledger.plans.versions import commit, new_version, publish_table
+from partledger.plans.members import is_corrupt_user, is_unusable_part
+from partledger.plans.versions import commit, legacy_view, new_version, publish_folders, publish_table, write_tables
 from partledger.plans.warehouse import Inputs, WarehouseLoad
 from partledger.session import new_work_dir
 from partledger.sources.staging import bag_equal, materialize, read_if_present, write_parquet
@@ -92,14 +93,6 @@ class WarehouseRun:
     audits: DataFrame
 
 
-def _write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, tuple[str, int]]:
-    out = {}
-    for name, df in tables.items():
-        path = f"{root}/{name}"
-        out[name] = (path, write_parquet(df, path))
-    return out
-
-
 def _quarantine(load: WarehouseLoad) -> DataFrame:
     msgs = load.invalid_messages.select(F.lit("message").alias("kind"), F.col("msg_offset").cast("string").alias("member"),
                                         "reason")
@@ -126,8 +119,8 @@ def refresh_warehouse(spark: SparkSession, status_log_path: str, messages_path:
     Reads both feeds with explicit schemas, quarantines invalid messages,
     conflicting names and conflicting orders with a reason, validates the new
     dimensions and fact (unique, not-null, length and reference rules), and only
-    then writes components, parts, users and orders, commits them as one version, publishes the ``legacy_data`` view and keeps the four order
-    audits. Keys are repeatable: a rerun on the same input writes identical tables.
+    then writes components, parts, users and orders, commits them as one version with its
+    ``legacy_data`` view and keeps the four order audits. Keys are repeatable: a rerun on the same input writes identical tables.
     """
     inputs = Inputs.first_load(read_checked(spark, status_log_path, schemas.STATUS_LOG, "status_log"),
                                read_checked(spark, messages_path, schemas.ORDER_MESSAGES, "order_messages"))
@@ -137,23 +130,15 @@ def refresh_warehouse(spark: SparkSession, status_log_path: str, messages_path:
     _raise_if_any(quality.dimension_violations(components, parts, users, load.components.added, load.users.added)
                   .unionByName(quality.fact_violations(orders, components, parts, users)), "refresh")
 
-    version_root = f"{warehouse_root}/versions/{new_version()}"
-    written = _write_tables(spark, version_root, {
-        "components": components, "parts": parts, "users": users, "orders": orders})
-    commit(spark, warehouse_root, version_root)
-    spark.sql(
-        "CREATE OR REPLACE VIEW legacy_data AS SELECT o.supplier_uuid AS order_uuid, c.component_name, c.system_name, "
-        "p.manufacturer_id, p.part_no, o.serial_no, o.status, o.status_date, "
-        "u.user_name AS ordered_by, o.comp_priority "
-        "FROM orders o JOIN components c ON o.component_id = c.component_id "
-        "JOIN parts p ON o.part_id = p.part_id JOIN users u ON o.ordered_by = u.user_id")
+    folders, rows = write_tables(warehouse_root, {"components": components, "parts": parts, "users": users, "orders": orders})
+    commit(spark, warehouse_root, folders)
+    version_root = folders["orders"][0].rpartition("/")[0]
     audits_path = f"{version_root}/audits"
     write_parquet(quality.audit_warehouse(spark.table("orders"), spark.table("components"),
                                           spark.table("parts"), spark.table("users")), audits_path, count_rows=False)
     quarantine_path = f"{version_root}/quarantine"
     write_parquet(_quarantine(load), quarantine_path, count_rows=False)
-    counts = [(name, rows) for name, (_, rows) in written.items()]
-    counts.append(("legacy_data", spark.table("legacy_data").count()))
+    counts = [*rows.items(), ("legacy_data", legacy_view(spark).count())]
     return WarehouseRun(version_root, spark.createDataFrame(counts, "table_name string, row_count bigint"),
                         spark.read.parquet(quarantine_path), spark.read.parquet(audits_path))
 
@@ -168,18 +153,28 @@ def merge_orders_fact(spark: SparkSession, data_dir: str, warehouse_root: str) -
     load = WarehouseLoad(Inputs.from_folder(spark, data_dir), materialize=True)
     components, parts, users = load.components.table, load.parts.table, load.users.table
     merged = load.merged_orders()
-    version_root = f"{warehouse_root}/versions/{new_version()}"
-    written = _write_tables(spark, version_root, {"components": components, "parts": parts, "users": users,
-                                                  "orders": merged})
-    new = {name: spark.read.parquet(path) for name, (path, _) in written.items()}
+    folders, _ = write_tables(warehouse_root, {"components": components, "parts": parts, "users": users, "orders": merged})
+    new = {name: spark.read.parquet(*paths) for name, paths in folders.items()}
     _raise_if_any(quality.dimension_violations(new["components"], new["parts"], new["users"],
                                                load.components.added, load.users.added)
                   .unionByName(quality.fact_violations(new["orders"], new["components"], new["parts"],
                                                        new["users"])), "merge")
-    commit(spark, warehouse_root, version_root)
+    commit(spark, warehouse_root, folders)
     return spark.table("orders")
 
 
+def publish_legacy_view(spark: SparkSession, data_dir: str, warehouse_root: str) -> DataFrame:
+    """Write the tables of a load and publish the ``legacy_data`` view over them.
+
+    The view shows each order with its component, part and requester; orders that lack one
+    of these are not in it.
+    """
+    load = WarehouseLoad(Inputs.from_folder(spark, data_dir), materialize=True)
+    commit(spark, warehouse_root, write_tables(warehouse_root, {
+        "components": load.components.table, "parts": load.parts.table, "users": load.users.table, "orders": load.orders})[0])
+    return legacy_view(spark)
+
+
 # -- snapshots, archives, deletes -------------------------------------------------------------
 
 WAREHOUSE_TABLES = ("known_components", "known_parts", "known_users", "order_facts")
@@ -189,11 +184,12 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], backup_ro
     """Back up each table to its own Parquet folder and prove the backup reads back identical.
 
     Each readback is compared with its source as a bag of rows (columns, types,
-    nulls, values and repeat counts). Raises if any backup differs.
+    nulls, values and repeat counts). Raises if any backup differs. Row counts are kept in the
+    backup's ``manifest``, which is written last.
     """
     results = []
     for name, df in tables.items():
-        path = f"{backup_root}/{name}"
+        path = table_path(backup_root, name)
         rows = write_parquet(df, path)
         equal = bag_equal(df, spark.read.parquet(path)).first()["equal"]
         results.append((name, rows, bool(equal)))
@@ -201,6 +197,7 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], backup_ro
     bad = [r[0] for r in results if not r[2]]
     if bad:
         raise RuntimeError(f"snapshot readback differs for: {', '.join(bad)}")
+    report.write.mode("overwrite").parquet(f"{backup_root}/manifest")
     return report
 
 
@@ -240,7 +237,7 @@ def _replace_tables(spark: SparkSession, out_root: str, tables: dict[str, DataFr
     paths = {name: f"{out_root}/{name}/{version}" for name in tables}
     for name, df in tables.items():
         write_parquet(df, paths[name], count_rows=False)
-    return [publish_table(spark, name, path) for name, path in paths.items()]
+    return [publish_folders(spark, name, [path]) for name, path in paths.items()]
 
 
 def delete_components(spark: SparkSession, components: DataFrame, facts: DataFrame, names: DataFrame,
@@ -337,6 +334,10 @@ def merge_orders_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_orders_fact(spark, data_dir, new_work_dir(spark, "warehouse"))
 
 
+def publish_legacy_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_legacy_view(spark, data_dir, new_work_dir(spark, "warehouse"))
+
+
 def export_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, data_dir)
     tables = {"known_components": inputs.known_components, "known_parts": inputs.known_parts,
@@ -361,14 +362,20 @@ def delete_components_job(spark: SparkSession, data_dir: str, names: list[str] |
 
 
 def delete_parts_job(spark: SparkSession, data_dir: str, parts: list[tuple[int, int | None]] | None = None) -> DataFrame:
-    """Delete the given (manufacturer_id, part_no) pairs and return the updated fact; without any nothing changes."""
+    """Delete the given (manufacturer_id, part_no) pairs, by default the unusable ones, and return the updated fact."""
     inputs = Inputs.from_folder(spark, data_dir)
-    chosen = spark.createDataFrame(list(parts or ()), "manufacturer_id long, part_no long")
+    chosen = (inputs.known_parts.where(is_unusable_part()) if parts is None
+              else spark.createDataFrame(parts, "manufacturer_id long, part_no long"))
     return delete_parts(spark, inputs.known_parts, inputs.order_facts, chosen, new_work_dir(spark, "delete"))[1]
 
 
 def delete_users_job(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Delete the named users, unless an order refers to one, and return those left; without names nothing changes."""
+    """Delete the named users, unless an order refers to one, and return those left.
+
+    Without names, the users with corrupt names that no order refers to are deleted.
+    """
     inputs = Inputs.from_folder(spark, data_dir)
-    chosen = spark.createDataFrame([(n,) for n in names or ()], "user_name string")
-    return delete_users(spark, inputs.known_users, inputs.order_facts, chosen, new_work_dir(spark, "delete"))
+    users, facts = inputs.known_users, inputs.order_facts
+    chosen = (users.where(is_corrupt_user()).join(facts, F.col("user_id") == F.col("ordered_by"), "left_anti").select("user_name")
+              if names is None else spark.createDataFrame([(n,) for n in names], "user_name string"))
+    return delete_users(spark, users, facts, chosen, new_work_dir(spark, "delete"))

@@ -1,9 +1,10 @@
-"""The four warehouse tables as versions, of which one committed record names the current one.
+"""The warehouse tables as versions, of which the record committed last names the current one.
 
-A version is a folder with all four tables. Writers finish the folder first and then add
-one record to the warehouse's list of commits: readers of :func:`current_tables` see the
-old tables or the new ones, never a mix. The catalog tables follow the record, and can be
-pointed at it again after a stop.
+A record lists the folders that each table consists of. Writers finish all folders first and then
+add one record: readers of :func:`current_tables` see the tables before a load or after it, never a
+mix. A table is replaced by naming a new folder, and extended by naming one more, so that new
+dimension members are added without rewriting the others. The catalog's names follow the record,
+and can be pointed at it again after a stop.
 """
 
 from __future__ import annotations
@@ -14,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partledger import schemas
-from partledger.sources.staging import read_if_present
+from partledger.sources.staging import read_if_present, write_parquet
 
 TABLES = {"components": schemas.COMPONENTS, "parts": schemas.PARTS, "users": schemas.USERS, "orders": schemas.ORDERS}
+LEGACY_VIEW = "legacy_data"
+_LEGACY_SQL = """
+    SELECT o.supplier_uuid AS order_uuid, c.component_name, c.system_name, CAST(p.manufacturer_id AS INT) AS manufacturer_id,
+           CAST(p.part_no AS INT) AS part_no, CAST(o.serial_no AS INT) AS serial_no, o.status, o.status_date,
+           u.user_name AS ordered_by, o.comp_priority
+    FROM orders o JOIN components c ON o.component_id = c.component_id
+    JOIN parts p ON o.part_id = p.part_id JOIN users u ON o.ordered_by = u.user_id"""
 
 
 def new_version() -> str:
@@ -38,50 +46,75 @@ def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
-def current_version(spark: SparkSession, warehouse_root: str) -> tuple[int, str] | None:
-    """Number and folder of the version committed last; None for a new warehouse."""
+def publish_folders(spark: SparkSession, name: str, folders: list[str]) -> DataFrame:
+    """Let the catalog's ``name`` show all rows in ``folders``, for this and later sessions of the catalog."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + " UNION ALL ".join(f"SELECT * FROM parquet.`{f}`" for f in folders))
+    return spark.table(name)
+
+
+def legacy_view(spark: SparkSession) -> DataFrame:
+    """The published view of each order with its component, part and requester.
+
+    It is read by its full name, which no temporary view of a session can hide.
+    """
+    return spark.table(f"{spark.catalog.currentDatabase()}.{LEGACY_VIEW}")
+
+
+def current_record(spark: SparkSession, warehouse_root: str) -> dict | None:
+    """``number``, ``folders`` (per table) and ``load`` of the record committed last; None for a new warehouse."""
     commits = read_if_present(spark, f"{warehouse_root}/commits")
     row = commits and commits.orderBy(F.desc("number"), F.desc("committed_at")).first()
-    return (row["number"], row["version_root"]) if row else None
+    return row.asDict() if row else None
+
+
+def current_folders(spark: SparkSession, warehouse_root: str) -> dict[str, list[str]]:
+    """The folders of each table as committed last."""
+    record = current_record(spark, warehouse_root)
+    return record["folders"] if record else {}
 
 
-def commit(spark: SparkSession, warehouse_root: str, version_root: str) -> None:
-    """Make the finished tables in ``version_root`` the current ones, and point the catalog at them.
+def commit(spark: SparkSession, warehouse_root: str, folders: dict[str, list[str]], load: str | None = None) -> None:
+    """Make the tables in ``folders`` the current ones, and let the catalog follow.
 
-    The record is a single file, so it is there as a whole or not at all. One load writes
-    to a warehouse at a time.
+    ``load`` names the load that wrote them. The record is a single file, so it is there as a
+    whole or not at all. One load writes to a warehouse at a time.
     """
-    number = (current_version(spark, warehouse_root) or (0,))[0] + 1
-    (spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(version_root).alias("version_root"),
-                           F.current_timestamp().alias("committed_at"))
+    number = (current_record(spark, warehouse_root) or {"number": 0})["number"] + 1
+    record = spark.createDataFrame([(number, folders, load)], "number long, folders map<string, array<string>>, load string")
+    (record.withColumn("committed_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(f"{warehouse_root}/commits"))
     publish_current(spark, warehouse_root)
 
 
 def current_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
-    """The four tables of one version, whatever is being loaded meanwhile; empty for a new warehouse."""
-    found = current_version(spark, warehouse_root)
-    return {name: spark.read.parquet(f"{found[1]}/{name}") for name in TABLES} if found else {}
+    """The tables of one version, whatever is being loaded meanwhile; empty for a new warehouse."""
+    return {name: spark.read.parquet(*folders) for name, folders in current_folders(spark, warehouse_root).items()}
 
 
 def publish_current(spark: SparkSession, warehouse_root: str) -> None:
-    """Point the four catalog tables at the current version, as after a stop between commit and catalog."""
-    found = current_version(spark, warehouse_root)
-    for name in TABLES if found else ():
-        publish_table(spark, name, f"{found[1]}/{name}")
+    """Let the catalog show the current version, as after a stop between commit and catalog."""
+    folders = current_folders(spark, warehouse_root)
+    for name in TABLES if folders else ():
+        publish_folders(spark, name, folders[name])
+    if folders:
+        spark.sql(f"CREATE OR REPLACE VIEW {LEGACY_VIEW} AS {_LEGACY_SQL}")
+
+
+def write_tables(warehouse_root: str, tables: dict[str, DataFrame]) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """Write the tables to new folders, which no reader sees before a commit; return the folders and row counts."""
+    root = f"{warehouse_root}/versions/{new_version()}"
+    counts = {name: write_parquet(table, f"{root}/{name}") for name, table in tables.items()}
+    return {name: [f"{root}/{name}"] for name in tables}, counts
 
 
 def empty_tables(spark: SparkSession, warehouse_root: str) -> None:
     """Make four empty tables with their declared columns the current version; older versions stay on storage."""
-    version_root = f"{warehouse_root}/versions/{new_version()}"
-    for name, schema in TABLES.items():
-        spark.createDataFrame([], schema).write.parquet(f"{version_root}/{name}")
-    commit(spark, warehouse_root, version_root)
+    commit(spark, warehouse_root, write_tables(warehouse_root, {n: spark.createDataFrame([], s) for n, s in TABLES.items()})[0])
 
 
 def ensure_tables(spark: SparkSession, warehouse_root: str) -> list[str]:
     """Create the four tables if the warehouse is new; return those that the catalog lists."""
-    if current_version(spark, warehouse_root) is None:
+    if current_record(spark, warehouse_root) is None:
         empty_tables(spark, warehouse_root)
     else:
         publish_current(spark, warehouse_root)

@@ -103,7 +103,10 @@ loadable AS (
     WHERE attribute_tuples = 1 AND ordered_rows <= 1 AND requesters <= 1 AND latest_rows <= 1
 ),
 both_feeds AS (
-    SELECT order_uuid FROM loadable GROUP BY order_uuid HAVING count(*) > 1
+    SELECT l.order_uuid FROM loadable l
+    JOIN tuples t ON t.comp_priority = l.comp_priority AND t.order_uuid = l.order_uuid
+    WHERE t.serial_no IS NULL OR t.serial_no BETWEEN -2147483648 AND 2147483647
+    GROUP BY l.order_uuid HAVING count(*) > 1
 ),
 fact_rows AS (
     SELECT l.order_uuid AS supplier_uuid, c.component_id, p.part_id, t.serial_no::INTEGER AS serial_no,
@@ -112,6 +115,7 @@ fact_rows AS (
     JOIN tuples t ON t.comp_priority = l.comp_priority AND t.order_uuid = l.order_uuid
     LEFT JOIN comp_dim c ON c.component_name = t.component_name
     LEFT JOIN part_dim p ON p.manufacturer_id = t.manufacturer_id AND p.part_no = t.part_no
+    WHERE t.serial_no IS NULL OR t.serial_no BETWEEN -2147483648 AND 2147483647
 ),
 orders_fact AS (
     SELECT row_number() OVER (ORDER BY supplier_uuid) AS order_id, *

@@ -136,3 +136,10 @@ def test_keys_are_repeatable(spark):
     first = rows(build(spark).orders, "order_id", "supplier_uuid")
     shuffled = build(spark, batch=list(reversed(BATCH)), messages=list(reversed(MESSAGES)))
     assert rows(shuffled.orders, "order_id", "supplier_uuid") == first
+
+
+def test_order_whose_other_feed_has_an_unfit_serial_number_loads(spark):
+    batch = BATCH + [("s1", "Relay", "NAVIGATION", 2, 10, 1 << 40, "PENDING", day(3), None)]
+    load = build(spark, batch=batch)
+    assert [r["comp_priority"] for r in load.orders.collect() if r["supplier_uuid"] == "s1"] == [True]
+    assert (False, "s1") not in _conflict_counts(load)

@@ -58,7 +58,9 @@ def test_deleted_parts_leave_orders_and_users_of_orders_stay(spark, small_dir):
     busy = users.join(facts, "ordered_by", "left_semi").first()["user_name"]
     with pytest.raises(maintenance.RuleViolation, match=busy):
         maintenance.delete_users_job(spark, small_dir, [busy])
-    assert maintenance.delete_users_job(spark, small_dir).count() == users.count()
+    assert maintenance.delete_users_job(spark, small_dir, []).count() == users.count()
+    left = maintenance.delete_users_job(spark, small_dir).withColumnRenamed("user_id", "ordered_by")
+    assert 0 < users.exceptAll(left.select(*users.columns)).where(F.col("user_name").rlike("[^a-z]")).count() == users.count() - left.count()
     idle = users.join(facts, "ordered_by", "left_anti").first()
     if idle:
         assert maintenance.delete_users_job(spark, small_dir, [idle["user_name"]]).count() == users.count() - 1
