@@ -9,6 +9,7 @@ and can be pointed at it again after a stop.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,8 +104,9 @@ def publish_current(spark: SparkSession, warehouse_root: str) -> None:
 def write_tables(warehouse_root: str, tables: dict[str, DataFrame]) -> tuple[dict[str, list[str]], dict[str, int]]:
     """Write the tables to new folders, which no reader sees before a commit; return the folders and row counts."""
     root = f"{warehouse_root}/versions/{new_version()}"
-    counts = {name: write_parquet(table, f"{root}/{name}") for name, table in tables.items()}
-    return {name: [f"{root}/{name}"] for name in tables}, counts
+    paths = {name: f"{root}/{re.sub(r'[^A-Za-z0-9_]+', '-', name)}" for name in tables}
+    counts = {name: write_parquet(table, paths[name]) for name, table in tables.items()}
+    return {name: [path] for name, path in paths.items()}, counts
 
 
 def empty_tables(spark: SparkSession, warehouse_root: str) -> None:

@@ -15,14 +15,14 @@ import duckdb
 import pytest
 
 from partledger import oracles
-from partledger.plans import jobs, maintenance, members
+from partledger.plans import jobs, maintenance, members, view_changes
 
 TABLES = ["status_log", "order_messages", "known_components", "known_parts", "known_users", "order_facts"]
 SQL = oracles.all_sql()
 
 
 def job(name):
-    for module, attr in ((jobs, name), (maintenance, f"{name}_job"), (members, f"{name}_job"), (maintenance, name)):
+    for module, attr in ((jobs, name), (maintenance, f"{name}_job"), (members, f"{name}_job"), (view_changes, f"{name}_job"), (maintenance, name)):
         if hasattr(module, attr):
             return getattr(module, attr)
     raise KeyError(name)
