@@ -25,6 +25,7 @@ from partledger.plans.members import is_corrupt_user, is_unusable_part
 from partledger.plans.versions import commit, legacy_view, new_version, publish_folders, publish_table, write_tables
 from partledger.plans.warehouse import Inputs, WarehouseLoad
 from partledger.session import new_work_dir
+from partledger.sources.message_file import parse_message_file
 from partledger.sources.staging import bag_equal, materialize, read_if_present, write_parquet
 from partledger.sources.tables import read_checked, table_path
 
@@ -81,6 +82,22 @@ def ingest_order_messages(spark: SparkSession, messages_path: str, staging_root:
     return StagedFeed(publish_table(spark, "raw_streaming_data", staged_path), rows, staged_path), quarantine
 
 
+def ingest_message_file(spark: SparkSession, path: str, staging_root: str) -> tuple[StagedFeed, DataFrame]:
+    """Read messages from a file with one JSON array and replace the ``raw_streaming_data`` table with the valid rows.
+
+    A file that is not one complete array is refused, and nothing is staged. Invalid elements go to the
+    ``message_quarantine`` table with position and reason.
+    """
+    staged, refused = parse_message_file(spark, path)
+    version = new_version()
+    staged_path = f"{staging_root}/raw_streaming_data/{version}"
+    quarantine_path = f"{staging_root}/message_quarantine/{version}"
+    rows = write_parquet(staged, staged_path)
+    write_parquet(refused, quarantine_path, count_rows=False)
+    quarantine = publish_table(spark, "message_quarantine", quarantine_path)
+    return StagedFeed(publish_table(spark, "raw_streaming_data", staged_path), rows, staged_path), quarantine
+
+
 # -- warehouse ---------------------------------------------------------------------------
 
 @dataclass

@@ -37,9 +37,16 @@ def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Point catalog table ``name`` at the Parquet folder ``path`` (a metadata-only switch).
 
     The table is external: switching it never deletes the folder of the previous
-    version, which stays readable until a retention job removes it.
+    version, which stays readable until a retention job removes it. A table with other
+    columns is registered anew.
     """
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.table(name).dtypes != spark.read.parquet(path).dtypes:
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} has other columns and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
