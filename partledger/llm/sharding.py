@@ -78,7 +78,8 @@ def find_splitters(index: DataFrame, n_shards: int, tolerance: float) -> tuple[l
             lower, upper = b.wanted - below, below + size - b.wanted
             near = min(lower, upper) <= tolerance * total / n_shards
             if near or n == 1 or bits == KEY_BITS:
-                b.key = (cell if lower <= upper else cell + 1) << (KEY_BITS - bits)
+                # After the last cell no key is left: the boundary is the greatest key.
+                b.key = min((cell if lower <= upper else cell + 1) << (KEY_BITS - bits), (1 << KEY_BITS) - 1)
                 done.append(b)
             else:
                 b.prefix, b.below = cell, below

@@ -24,9 +24,11 @@ GRAM_LENGTHS = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 5
-#: Labelled texts of each label that the model learns from at most, and the characters of the longest of them.
+#: Labelled texts of each label that the model learns from at most.
 TRAIN_TEXTS = 1500
+#: Characters that training takes of one text: all of a shorter one, the most telling stretches of a longer one.
 TRAIN_CHARS = 8_000
+STRETCH_WORDS = 60
 
 
 def _grams(piece: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -75,6 +77,21 @@ class ToxicityModel:
                 scores[piece.first + filled] = 1 / (1 + np.exp(-top))
         return scores
 
+    def telling_stretches(self, texts: pa.Array) -> list[str]:
+        """Of each text the stretches that look most toxic, in the order of the text, as many as training takes."""
+        told = [""] * len(texts)
+        for piece in pieces(texts, word_bytes()):
+            values, bounds = self.passages(piece)
+            for row in np.flatnonzero(np.diff(bounds)):
+                first = np.arange(bounds[row], bounds[row + 1], STRETCH_WORDS)
+                last = np.minimum(first + STRETCH_WORDS, bounds[row + 1]) - 1
+                order = np.argsort(-np.maximum.reduceat(values[:bounds[row + 1]], first), kind="stable")
+                size = np.cumsum((piece.end[last] - piece.start[first])[order])
+                chosen = np.sort(order[:max(1, int(np.searchsorted(size, TRAIN_CHARS, side="right")))])
+                said = [piece.folded[piece.start[first[i]]:piece.end[last[i]]].tobytes() for i in chosen]
+                told[piece.first + row] = b" ".join(said).replace(b"\0", b" ").decode("utf-8", "replace")[:2 * TRAIN_CHARS]
+        return told
+
 
 class _TrainingText:
     """N-gram buckets of all words of the labelled texts, and the passages that begin at each word."""
@@ -126,10 +143,10 @@ def expand(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def _choose(scores: np.ndarray, toxic: bool, settled: bool, rng: np.random.Generator) -> list[int]:
-    """Passages of one text to learn from: the most toxic ones, and for a clean text two others as well."""
+    """Passages of one text to learn from: the most toxic ones, more of a longer clean text, and two others of it."""
     order = np.argsort(-scores)
     if not toxic:
-        return [*order[:8], *rng.integers(0, len(scores), 2)]
+        return [*order[:max(8, len(scores) // 30)], *rng.integers(0, len(scores), 2)]
     chosen = [order[0]]
     for i in order[1:40] if settled else []:
         if scores[i] > 2 and len(chosen) < 5 and min(abs(i - j) for j in chosen) >= PASSAGE_WORDS:
@@ -187,15 +204,30 @@ def train_on(documents: DataFrame, labels: DataFrame, seed: int = 0) -> Toxicity
     """Train on a bounded sample of ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     The sample has the TRAIN_TEXTS labels of each kind that come first by a hash of the doc_id,
-    without those whose text is null, missing or longer than TRAIN_CHARS. Without texts of
-    both kinds, the model gives the same score to all.
+    without those whose text is null or missing. Texts of any length serve: a first model learns
+    from the shorter ones and picks, in Spark tasks, the stretches of the longer ones that look most toxic;
+    with these the model is trained again. Without texts of both kinds, the model gives the same
+    score to all.
     """
     first = [first_by_hash(labels.where(F.col("toxic") == label), ["doc_id"], TRAIN_TEXTS) for label in (0, 1)]
     chosen = F.broadcast(first[0].unionByName(first[1]).select("doc_id", "toxic"))
-    rows = (documents.select("doc_id", "text").join(chosen, "doc_id")
-            .where(F.char_length("text") <= TRAIN_CHARS).select("doc_id", "text", "toxic").collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"], r["toxic"]))
-    return train(pa.array([r["text"] for r in rows], pa.string()), np.array([r["toxic"] == 1 for r in rows], bool), seed=seed)
+    labelled = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
+    is_long = F.char_length("text") > TRAIN_CHARS
+
+    def learn(rows: list) -> ToxicityModel:
+        rows.sort(key=lambda r: (r["doc_id"], r["text"], r["toxic"]))
+        return train(pa.array([r["text"] for r in rows], pa.string()), np.array([r["toxic"] == 1 for r in rows], bool), seed=seed)
+
+    short = labelled.where(~is_long).collect()
+    model = learn(short)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.telling_stretches(batch.column(1)), pa.string()), batch.column(2)],
+                                             batch.schema.names)
+
+    long = labelled.where(is_long).mapInArrow(pick, labelled.schema).collect()
+    return learn(short + long) if long else model
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:

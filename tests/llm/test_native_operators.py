@@ -117,3 +117,11 @@ def test_conversations_read_back_exactly(spark):
         assert r["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
         assert r["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
     assert chat_examples.format_replies(table.limit(0)).count() == 0
+
+
+def test_a_shard_can_end_after_the_last_key(spark):
+    """One very long row whose key is among the greatest leaves a boundary behind all keys."""
+    last = ((1 << 63) - 1) - (1 << 40)
+    index = spark.createDataFrame([(5, 10), (1 << 61, 10), (last, 9_000)], "key long, size long")
+    splitters, total = sharding.find_splitters(index, 4, 0.0005)
+    assert total == 9_020 and len(splitters) == 3 and all(0 <= s < 1 << 63 for s in splitters)

@@ -9,15 +9,17 @@ from partledger.llm import jobs
 
 
 def test_stages_keep_columns_and_take_effect(spark, small_dir):
+    clashing = ["n_words", "items", "passages", "copies", "toxicity", "shard", "size"]
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    columns = docs.columns
     odd = spark.createDataFrame([(None, None, None, None, None), (None, "", None, None, 0), (3, "again", "en", "src1", 5), (3, "again", "en", "src1", 5)],
                                 docs.schema)
-    kept = [(docs := docs.unionByName(odd)).count()]
+    docs = docs.unionByName(odd).withColumns({c: F.lit(c) for c in clashing})
+    columns, kept = docs.columns, [docs.count()]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, small_dir).persist()
         assert docs.columns == columns
         kept.append(docs.count())
+        assert all(docs.where(~F.col(c).eqNullSafe(F.lit(c))).count() == 0 for c in clashing)
     assert kept[0] > kept[1] > kept[2] >= kept[3] > 0
     sharded = corpus_pipeline.shard_evenly(spark, docs, small_dir)
     assert sharded.count() == kept[4]
@@ -35,3 +37,10 @@ def test_documents_labelled_good_are_mixed_in_more_often(spark, scratch_dir):
     for taken in (mixed, told):
         kept = {r["good"]: r["count"] for r in taken.where("source = 'b'").groupBy((F.col("doc_id") % 2).alias("good")).count().collect()}
         assert kept[1] > 1.2 * kept[0]
+
+
+def test_the_smallest_doc_id_of_near_duplicates_stays(spark, documents):
+    rows = [(None, "one text"), (9, "one text"), (4, "one text"), (4, "one text"), (7, "another one"), (None, "a third")]
+    for docs in (documents(rows), documents(rows[::-1])):
+        kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.repartition(3), "").collect()
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "a third"), (4, "one text"), (7, "another one")]
