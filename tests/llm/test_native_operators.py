@@ -30,6 +30,16 @@ def test_exact_groups_match_brute_force_with_tiny_buckets(documents):
     assert exact_dedup.deduplicate(documents([])).count() == 0
 
 
+def test_different_texts_of_one_key_form_a_chain(spark):
+    # Every text gets one of two keys, as if hashes collided.
+    rows = [(i, -(i % 2), f"text {i % 6}") for i in range(60)]
+    texts = spark.createDataFrame(rows, "doc_id long, key long, text string").repartition(5)
+    index = exact_dedup.build_index(texts, exact_dedup.build_directory(texts.select("key").distinct(), 1)).collect()
+    assert sorted((r["key"], r["chain"]) for r in index) == [(key, place) for key in (-1, 0) for place in range(3)]
+    digests = {hashlib.sha256(f"text {i}".encode()).hexdigest(): (i, 10) for i in range(6)}
+    assert {r["text_sha256"]: (r["keep_id"], r["group_size"]) for r in index} == digests
+
+
 def test_directory_doubles_until_every_bucket_fits(spark):
     keys = spark.range(1000).select(F.xxhash64("id").alias("key"))
     depth, buckets = exact_dedup.build_directory(keys, capacity=50)
