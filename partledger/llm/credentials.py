@@ -58,27 +58,29 @@ def _near(parts: list[tuple[int, int, int]], others: list[tuple[int, int, int]],
     return begun > over
 
 
+def _apart(parts: list[tuple[int, int, int]], others: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Those of ``parts`` that overlap none of ``others``."""
+    # Neighbours that only touch share no character: they would have to be one closer.
+    return [p for p, overlaps in zip(parts, _near(parts, others, -1), strict=True) if not overlaps]
+
+
 def linked_parts(text: str, strong: list[tuple[int, int, int]], reach: int = SCOPE_CHARS) -> list[tuple[int, int, int]]:
     """Weak parts whose complements are in scope.
 
     A login needs a secret, a random-looking string needs an identifier, and an address
     needs both. An access key or a login identifies; all other parts but addresses are secrets.
     """
-    taken = [(s, e) for s, _, e in strong]
-    free = lambda found: [p for p in found if not any(s < p[2] and p[0] < e for s, e in taken)]
-    logins = free((m.start(), 3, m.end()) for m in _LOGIN.finditer(text))
+    logins = _apart([(m.start(), 3, m.end()) for m in _LOGIN.finditer(text)], strong)
     identifiers = [p for p in strong if p[1] == 1] + logins
     if not identifiers:
         return []
     # A login name that looks random is no secret to itself.
-    taken_by_logins = [(s, e) for s, _, e in logins]
-    random = [p for p in free((m.start(), 4, m.end()) for m in _RANDOM.finditer(text))
-              if not any(s < p[2] and p[0] < e for s, e in taken_by_logins)]
+    random = _apart([(m.start(), 4, m.end()) for m in _RANDOM.finditer(text)], strong + logins)
     random = [p for p, ok in zip(random, _near(random, identifiers, reach), strict=True) if ok]
     secrets = [p for p in strong if p[1] != 1] + random
     logins = [p for p, ok in zip(logins, _near(logins, secrets, reach), strict=True) if ok]
     identifiers = [p for p in strong if p[1] == 1] + logins
-    addresses = free((m.start(), 5, m.end()) for m in _ADDRESS.finditer(text))
+    addresses = _apart([(m.start(), 5, m.end()) for m in _ADDRESS.finditer(text)], strong)
     both = _near(addresses, identifiers, reach) & _near(addresses, secrets, reach)
     return logins + random + [p for p, ok in zip(addresses, both, strict=True) if ok]
 

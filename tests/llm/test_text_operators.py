@@ -117,6 +117,13 @@ def test_parts_in_an_environment_file_are_linked(documents):
                      (2, "address"): "postgres://db.internal/main", (3, "login"): "USERNAME=mailer", (3, "assign"): "PASSWORD=made-up-2"}
 
 
+def test_parts_of_a_very_long_text_are_found(documents):
+    # Made-up credentials for this test.
+    line = "user: deploy password: made-up-1 https://db.example.com/x\n"
+    spans = credentials.find_credentials(documents([(1, line * 40_000)])).selectExpr("explode(spans) s").groupBy("s.kind").count().collect()
+    assert {r["kind"]: r["count"] for r in spans} == {"login": 40_000, "assign": 40_000, "address": 40_000}
+
+
 def test_template_text_is_left_out_and_articles_are_whole(spark):
     page = ("<html><head><title>t</title></head><body><div class=top>Welcome to us</div><nav>menu</nav><div><p>Own text {0} &amp; more"
             "<p>second{0}&nbsp; <b>bold{0}</b></div><div id='comments'>me too</div><footer>f</footer>")
