@@ -137,6 +137,22 @@ def test_template_text_is_left_out_and_articles_are_whole(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+def test_template_boxes_inside_an_article_are_left_out(spark):
+    # Pages made up for this test: notices, adverts and comments recur around and inside the articles of a host.
+    around = ("<main><div class='cookie-banner'><p>We use cookies</p></div><article><h1>Title {0}</h1><div class='body'><p>Own text {0}</p>"
+              "<p>A paragraph that all articles share</p></div><div class='ad-slot'>Buy now</div></article>"
+              "<section class='related-posts'><h2>Read on</h2><a href='/{1}'>Title {1}</a></section></main>")
+    inside = ("<article><p>Own text {0}</p><p>Shared</p><section id='comments'><h2>Comments</h2><div class='comment'>I agree {0} times</div></section>"
+              "<div class='share-bar'>Share</div></article>")
+    copies = "<article><h1>Copy {0}</h1><div><p>The same text</p></div></article><div>{0}</div>"
+    rows = [(100 * k + i, f"http://{k}.example/{i}", page.format(i, i + 1)) for k, page in enumerate((around, inside, copies)) for i in range(7)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(7):
+        assert found[i] == f"Title {i}\nOwn text {i}\nA paragraph that all articles share"
+        assert found[100 + i] == f"Own text {i}\nShared"
+        assert found[200 + i] == f"Copy {i}\nThe same text"
+
+
 def test_articles_survive_the_names_around_them():
     for wrapper in ('<div class="site has-sidebar">', '<div class="no-sidebar">', "<form action='/'>", '<div class="widget">', "<main><form>"):
         assert html_text.main_text(f"{wrapper}<nav>menu</nav><article>Own text<form>name</form></article>") == "Own text"
