@@ -6,10 +6,11 @@ DivideSkip, only the short lists are merged; the few documents that occur in eno
 looked up in the long lists by binary search, and stay when the whole overlap suffices.
 
 To search a large table in parts of bounded size, documents meet where the smallest of their
-shingles is the same under one of sixteen random orders. Similar documents do so under one order
-with a chance that equals their similarity, so that two of similarity 0.85 miss each other under
-all of the last fourteen, which are searched in full, once in 300 billion times. Documents that are already
-connected need not meet again: later orders are searched only where unconnected documents meet.
+shingles is the same under a random order. Similar documents do so with a chance that equals their
+similarity. Two first orders connect most of them. Documents that are already connected need not meet
+again: the rest is searched only where unconnected documents meet, and there they must agree on a pair of orders, so
+that texts with no more than a common phrase are not moved. Two of similarity 0.85 miss each other under all
+of the 21 pairs, which are searched in full, once in 500 billion times.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ from partledger.sources.staging import materialize
 SHINGLE_WORDS = 4
 #: Least similarity of linked documents, in hundredths.
 SIMILARITY = 85
-#: Random orders of shingles by which documents meet.
-ORDERS = 16
-#: The orders searched together. In all but the last turn, a crowd is searched in parts that do not meet.
-TURNS = ((0,), (1,), tuple(range(2, ORDERS)))
+#: The random orders of shingles that make up each key by which documents meet.
+KEYS = ((0,), (1,), *((first, first + 1) for first in range(2, 44, 2)))
+#: The keys searched together. In all but the last turn, a crowd is searched in parts that do not meet.
+TURNS = ((0,), (1,), tuple(range(2, len(KEYS))))
+#: Bits that tell which texts a search may need.
+TEXT_BITS = 1 << 24
 #: Shingles that are searched in one part.
 PART_SHINGLES = 1 << 20
 #: Binary look-ups made at once.
@@ -83,33 +86,36 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     """What is known of each text's distinct shingles, without the text.
 
     Columns: document (doc_id and a hash of the text), n_shingles, set_id (the same for equal sets,
-    null for an empty one), and smallest (the least shingle under each order).
+    null for an empty one), and meets (a hash of the least shingles for each of ``KEYS``).
     """
-    orders = np.random.default_rng(7).integers(1 << 63, size=ORDERS, dtype=np.uint64) | np.uint64(1)
+    orders = np.random.default_rng(7).integers(1 << 63, size=1 + max(map(max, KEYS)), dtype=np.uint64) | np.uint64(1)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, found, begins in shingles(batch.column("text")):
                 n = len(begins) - 1
                 distinct = [np.unique(found[a:b]) for a, b in zip(begins[:-1], begins[1:], strict=True)]
-                smallest = np.zeros((n, ORDERS), np.int64)
+                meets = np.zeros((n, len(KEYS)), np.int64)
                 filled = np.diff(begins) > 0
                 if filled.any():
-                    for order, factor in enumerate(orders):
-                        mixed = found * factor
-                        mixed ^= mixed >> np.uint64(31)
-                        mixed *= factor
-                        smallest[filled, order] = np.minimum.reduceat(mixed, begins[:-1][filled]).view(np.int64)
+                    for at, key in enumerate(KEYS):
+                        met = np.full(filled.sum(), at, np.uint64)
+                        for factor in orders[list(key)]:
+                            mixed = found * factor
+                            mixed ^= mixed >> np.uint64(31)
+                            mixed *= factor
+                            met = blend(met, np.minimum.reduceat(mixed, begins[:-1][filled]))
+                        meets[filled, at] = met.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, n), batch.column("text_hash").slice(first, n),
                      pa.array([len(d) for d in distinct], pa.int64()), pa.array(map(_set_id, distinct), pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * ORDERS, smallest.ravel())],
-                    ["doc_id", "text_hash", "n_shingles", "set_id", "smallest"])
+                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * len(KEYS), meets.ravel())],
+                    ["doc_id", "text_hash", "n_shingles", "set_id", "meets"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     marked = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        mark, f"doc_id {kind}, text_hash long, n_shingles long, set_id binary, smallest array<long>")
-    return marked.select(F.struct("doc_id", "text_hash").alias("document"), "n_shingles", "set_id", "smallest")
+        mark, f"doc_id {kind}, text_hash long, n_shingles long, set_id binary, meets array<long>")
+    return marked.select(F.struct("doc_id", "text_hash").alias("document"), "n_shingles", "set_id", "meets")
 
 
 class InvertedIndex:
@@ -176,30 +182,39 @@ def connecting_links(sets: list[np.ndarray], component: list[bytes]) -> list[tup
     return links
 
 
-def _parts(nodes: DataFrame, orders: tuple[int, ...], last: bool) -> DataFrame:
-    """The sets that meet unconnected ones under ``orders``, by ``part``, parts being of bounded size.
+def _parts(nodes: DataFrame, keys: tuple[int, ...], last: bool) -> DataFrame:
+    """The sets that meet unconnected ones by ``keys``, by ``part``, parts being of bounded size.
 
     A crowd is dealt into several parts. In the ``last`` turn, all that is not in its greatest
     component goes to each of them.
     """
     meeting = nodes.select("set_id", "document", "component", "n_shingles", F.explode(F.array(*[
-        F.struct(F.lit(o).alias("order"), F.get("smallest", F.lit(o)).alias("key")) for o in orders])).alias("m"))
+        F.get("meets", F.lit(key)) for key in keys])).alias("m"))
     tribes = meeting.groupBy("m", "component").agg(F.sum("n_shingles").alias("weight"))
     crowds = (tribes.groupBy("m").agg(F.count(F.lit(1)).alias("tribes"), F.sum("weight").alias("weight"),
                                       F.max(F.struct("weight", "component"))["component"].alias("greatest"))
               .where("tribes > 1").withColumn("n_parts", F.ceil(F.col("weight") / PART_SHINGLES)))
     crowds = materialize(crowds, "shingle-crowds")
     small = F.ceil(F.coalesce(crowds.where("n_parts = 1").select(F.sum("weight")).scalar(), F.lit(1)) / PART_SHINGLES)
-    dealt = F.array(F.pmod(F.xxhash64("set_id", F.lit(orders[0])), F.col("n_parts")))
+    dealt = F.array(F.pmod(F.xxhash64("set_id", F.lit(keys[0])), F.col("n_parts")))
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)
     place = F.when(F.lit(last) & (F.col("component") != F.col("greatest")), everywhere).otherwise(dealt)
     met = meeting.join(crowds.drop("weight"), "m").select("set_id", "document", "component", "m", "n_parts", F.explode(place).alias("place"))
-    # Small crowds share a part, which has no order and number of its own.
-    part = F.when(F.col("n_parts") > 1, F.struct(F.col("m.order"), F.col("m.key"), "place")).otherwise(F.struct(
-        F.lit(-1).alias("order"), F.pmod(F.xxhash64("m"), small).alias("key"), F.lit(0).cast("long").alias("place")))
+    # Small crowds share a part, which has no place of its own.
+    part = F.when(F.col("n_parts") > 1, F.struct("m", "place")).otherwise(F.struct(
+        F.pmod(F.xxhash64("m"), small).alias("m"), F.lit(-1).cast("long").alias("place")))
     return met.select(part.alias("part"), "set_id", "document", "component").distinct()
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``document`` is in ``wanted``, and a few more, told by single bits so that the rest need not move."""
+    bit = F.pmod(F.xxhash64("document"), F.lit(TEXT_BITS))
+    word, place = F.shiftright(bit, 6).alias("word"), F.pmod(bit, F.lit(64)).cast("int")
+    words = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"))
+    # However large the table is, there are no more than TEXT_BITS / 64 rows.
+    return texts.withColumn("word", word).join(F.broadcast(words), "word").where(F.getbit("bits", place) == 1).drop("word", "bits")
+
+
 def similar_links(parts: DataFrame, documents: DataFrame) -> DataFrame:
     """Links (src, dst) between the similar sets of each part, whose texts are read from ``documents``."""
     def search(table: pa.Table) -> pa.Table:
@@ -210,6 +225,7 @@ def similar_links(parts: DataFrame, documents: DataFrame) -> DataFrame:
         return pa.table({end: pa.array([ids[link[i]] for link in links], pa.binary()) for i, end in enumerate(("src", "dst"))})
 
     texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
+    texts = _likely(texts, parts)
     return (parts.join(texts, parts["document"].eqNullSafe(texts["document"])).select("part", "set_id", "component", "text")
             .groupBy("part").applyInArrow(search, "src binary, dst binary"))
 
@@ -227,12 +243,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     marked = materialize(shingle_sets(documents), "shingle-sets")
     # Equal sets are one node, for which one document speaks.
     nodes = materialize(marked.where("set_id is not null").groupBy("set_id").agg(
-        F.min("document").alias("document"), F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest")),
+        F.min("document").alias("document"), F.first("n_shingles").alias("n_shingles"), F.first("meets").alias("meets")),
         "shingle-nodes")
     links = None
     components = nodes.withColumn("component", F.col("set_id"))
-    for orders in TURNS:
-        found = materialize(similar_links(_parts(components, orders, orders is TURNS[-1]), documents), "shingle-links")
+    for keys in TURNS:
+        parts = materialize(_parts(components, keys, keys is TURNS[-1]), "shingle-parts")
+        found = materialize(similar_links(parts, documents), "shingle-links")
         links = found if links is None else links.unionByName(found)
         components = (nodes.join(component_roots(links).withColumnRenamed("node", "set_id"), "set_id", "left")
                       .withColumn("component", F.coalesce("root", "set_id")).drop("root"))

@@ -90,6 +90,18 @@ def test_similar_groups_match_brute_force(documents, monkeypatch):
     assert shingle_join.similar_groups(documents([])).count() == 0
 
 
+def test_texts_with_a_common_phrase_are_not_moved(documents):
+    draw = random.Random(5)
+    rows = [(i, "all rights are reserved " + " ".join("w%d" % draw.randrange(10**6) for _ in range(36))) for i in range(200)]
+    sets = shingle_join.shingle_sets(documents(rows)).withColumn("component", F.col("set_id"))
+    assert shingle_join._parts(sets, shingle_join.TURNS[-1], True).count() < 20
+
+    wanted = sets.where(F.col("document.doc_id") < 10)
+    texts = shingle_join._likely(sets.select("document"), wanted.select("document"))
+    assert set(range(10)) <= {r[0] for r in texts.select("document.doc_id").collect()} <= set(range(200))
+    assert texts.count() < 20
+
+
 def _tree(conversations):
     members = defaultdict(list)
     for c, turns in conversations.items():
