@@ -63,17 +63,21 @@ def latest_status(events: DataFrame) -> DataFrame:
 
 # -- timeline ------------------------------------------------------------------------
 
+def dated_updates(events: DataFrame) -> DataFrame:
+    """Feed, order, ``status`` and ``valid_from`` of the updates that have all of these."""
+    return events.where(F.col("order_uuid").isNotNull() & F.col("status").isNotNull() & F.col("status_date").isNotNull()).select(
+        *ORDER_KEYS, "status", F.col("status_date").alias("valid_from"))
+
+
 def order_moments(events: DataFrame) -> DataFrame:
     """One row per feed, order and status time, with what holds then and next.
 
     ``statuses`` are the distinct statuses set at ``valid_from``; ``valid_to`` and
     ``next_statuses`` belong to the order's next greater time, null at its latest.
+    Updates are dealt by order and hour once, which serves all steps within an hour.
     """
-    at_time = (events.where(F.col("order_uuid").isNotNull() & F.col("status").isNotNull()
-                            & F.col("status_date").isNotNull())
-               .groupBy(*ORDER_KEYS, F.col("status_date").alias("valid_from"))
-               .agg(F.sort_array(F.collect_set("status")).alias("statuses")))
-    moments = at_time.withColumn("_bucket", hour_bucket("valid_from"))
+    dealt = dated_updates(events).withColumn("_bucket", hour_bucket("valid_from")).repartition(*ORDER_KEYS, "_bucket")
+    moments = dealt.groupBy(*ORDER_KEYS, "_bucket", "valid_from").agg(F.sort_array(F.collect_set("status")).alias("statuses"))
     moment = F.struct("valid_from", "statuses")
     in_bucket = Window.partitionBy(*ORDER_KEYS, "_bucket").orderBy("valid_from")
     moments = moments.withColumn("_next", F.lead(moment).over(in_bucket))
@@ -140,9 +144,9 @@ def backward_transitions(timeline: DataFrame) -> DataFrame:
         _rank_to_status(prior).alias("prior_status"))
 
 
-def status_as_of(timeline: DataFrame, as_of: Column) -> DataFrame:
-    """Each order's status rows at its greatest ``valid_from`` not after ``as_of``."""
-    rows = timeline.where(F.col("valid_from") <= as_of)
-    latest = rows.groupBy(*ORDER_KEYS).agg(F.max("valid_from").alias("valid_from"))
-    return rows.join(latest, [*ORDER_KEYS, "valid_from"], "left_semi").select(
-        *ORDER_KEYS, "status", F.col("valid_from").alias("status_date"))
+def status_as_of(updates: DataFrame, as_of: Column) -> DataFrame:
+    """Each order's distinct statuses at its greatest ``valid_from`` not after ``as_of``."""
+    at_time = (updates.where(F.col("valid_from") <= as_of).groupBy(*ORDER_KEYS, "valid_from")
+               .agg(F.sort_array(F.collect_set("status")).alias("statuses")))
+    latest = at_time.groupBy(*ORDER_KEYS).agg(F.max(F.struct("valid_from", "statuses")).alias("last"))
+    return latest.select(*ORDER_KEYS, F.explode("last.statuses").alias("status"), F.col("last.valid_from").alias("status_date"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from partledger.operators import analytics, approx, fold, history, identity, profiling, quality, recovery
 from partledger.plans.warehouse import Inputs, WarehouseLoad
 from partledger.sources.messages import valid_message_headers
+from partledger.sources.staging import materialize
 from partledger.sources.tables import read_table
 
 
@@ -26,8 +27,13 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir).events
 
 
+def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status updates of both feeds, written once: histories read them several times, and messages are costly to parse."""
+    return materialize(_events(spark, data_dir).select(*fold.ORDER_KEYS, "status", "status_date"), "updates")
+
+
 def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.order_status_timeline(_events(spark, data_dir))
+    return history.order_status_timeline(_updates(spark, data_dir))
 
 
 # -- feeds and staging -------------------------------------------------------------
@@ -79,10 +85,10 @@ def backward_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Status of every order at ``as_of`` (default: the latest time in the timeline)."""
-    timeline = _timeline(spark, data_dir)
+    updates = history.dated_updates(_updates(spark, data_dir))
     moment = (F.lit(as_of).cast("timestamp_ntz") if as_of is not None
-              else timeline.select(F.max("valid_from")).scalar())
-    return history.status_as_of(timeline, moment)
+              else updates.select(F.max("valid_from")).scalar())
+    return history.status_as_of(updates, moment)
 
 
 def order_lookup(spark: SparkSession, data_dir: str, order_uuid: str | None = None) -> DataFrame:
