@@ -118,7 +118,7 @@ def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.status_transition_counts(history.order_moments(_events(spark, data_dir)))
+    return analytics.status_transition_counts(history.order_moments(_updates(spark, data_dir)))
 
 
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
