@@ -114,7 +114,7 @@ def order_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.status_dwell_times(history.order_moments(_events(spark, data_dir)))
+    return analytics.status_dwell_times(history.order_moments(_updates(spark, data_dir)))
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_status_log_scan_is_pruned_and_filtered(spark, small_dir):
     assert "ReadSchema: struct<order_uuid:string,manufacturer_id:bigint,part_no:bigint,serial_no:bigint," in plan
 
 
-@pytest.mark.parametrize("job", [jobs.status_as_of, jobs.status_transition_counts])
+@pytest.mark.parametrize("job", [jobs.status_as_of, jobs.status_transition_counts, jobs.status_dwell_times])
 def test_histories_do_not_parse_messages_again(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "payload" not in plan
