@@ -26,17 +26,18 @@ def _one_per_order(orders: DataFrame) -> DataFrame:
 
 
 def _changed_orders(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """``supplier_uuid`` of all orders whose view row may differ."""
+    """``supplier_uuid`` and the ``old`` and ``new`` row of all orders whose view row may differ."""
     old, new = before["orders"], after["orders"]
     both = old.select("supplier_uuid", F.col("row").alias("old")).join(new.select("supplier_uuid", F.col("row").alias("new")), "supplier_uuid", "full_outer")
-    found = both.where(~F.col("old").eqNullSafe(F.col("new"))).select("supplier_uuid")
+    differs = ~F.col("old").eqNullSafe(F.col("new"))
     for name, (reference, key) in _REFERENCES.items():
         member = F.struct(*[F.col(c).cast("string").alias(c) for c in after[name].columns])
         was, now = (t[name].select(F.col(key).alias("id"), member.alias(row)) for t, row in ((before, "was"), (after, "now")))
-        moved = was.join(now, "id", "full_outer").where(~F.col("was").eqNullSafe(F.col("now"))).select("id")
-        for orders in (old, new):
-            found = found.unionByName(orders.join(moved, F.col(f"row.{reference}") == F.col("id"), "left_semi").select("supplier_uuid"))
-    return found.distinct()
+        moved = was.join(now, "id", "full_outer").where(~F.col("was").eqNullSafe(F.col("now"))).select(F.col("id").alias(f"moved_{name}"))
+        # An order that does not differ refers to the same member before and after.
+        both = both.join(materialize(moved.distinct(), "moved-members"), F.col(f"new.{reference}") == F.col(f"moved_{name}"), "left")
+        differs = differs | F.col(f"moved_{name}").isNotNull()
+    return both.where(F.col("supplier_uuid").isNotNull() & differs).select("supplier_uuid", "old", "new")
 
 
 def view_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
@@ -49,7 +50,7 @@ def view_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> D
     changed = materialize(_changed_orders(before, after), "changed-orders")
 
     def shown(tables: dict[str, DataFrame], row: str) -> DataFrame:
-        orders = tables["orders"].join(changed, "supplier_uuid", "left_semi").select("row.*")
+        orders = changed.where(F.col(row).isNotNull()).select(f"{row}.*")
         view = legacy_view(orders, *[tables[name] for name in _REFERENCES])
         wide = [F.col(c).cast("bigint").alias(c) if t == "int" else F.col(c) for c, t in view.dtypes]
         return view.select("order_uuid", F.struct(*wide[1:]).alias(row))
