@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partledger.sources.messages import classify_messages, dedupe_payloads, flatten_messages, invalid_messages
+from partledger.sources.messages import parse_messages_once
 from partledger.sources.staging import materialize
 
 
@@ -99,6 +99,5 @@ def parse_message_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     """
     messages = read_array_elements(spark, path).select(
         F.col("position").alias("msg_offset"), F.lit(None).cast("timestamp_ntz").alias("received_at"), F.col("element").alias("payload"))
-    classified = classify_messages(dedupe_payloads(messages))
-    return (flatten_messages(classified).withColumnRenamed("msg_offset", "position"),
-            invalid_messages(classified).withColumnRenamed("msg_offset", "position"))
+    staged, refused = parse_messages_once(messages)
+    return staged.withColumnRenamed("msg_offset", "position"), refused.withColumnRenamed("msg_offset", "position")

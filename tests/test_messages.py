@@ -78,3 +78,18 @@ def test_redelivered_payload_counts_once_under_lowest_offset(spark):
     staged, _ = parse_order_messages(df)
     got = staged.collect()
     assert [r["msg_offset"] for r in got] == [3]
+
+
+def test_messages_parsed_once_give_the_same_rows(spark):
+    from partledger.sources import messages as m
+
+    head = '{"order_uuid": "u", "datetime": "01-02-2025 10:00:00", "status": "ORDERED"'
+    # Made-up payloads: valid ones, and one for each reason to refuse a message.
+    payloads = [head + "}", head + ', "details": []}', head + ', "details": [{"part_number": 1}, {"part_number": 2.0}]}', head + "} x", "[1]", " {} ",
+                head + ', "details": 5}', head + ', "details": {"part_number": 1.5}}', head.replace("01-02", "13-02") + "}", head + "}"]
+    sent = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], "msg_offset long, received_at timestamp_ntz, payload string")
+    for once, by_itself in zip(m.parse_messages_once(sent), m.parse_order_messages(sent), strict=True):
+        assert once.columns == by_itself.columns
+        assert sorted(map(str, once.collect())) == sorted(map(str, by_itself.collect()))
+    assert {r["msg_offset"] for r in m.json_objects(sent).collect()} == {0, 1, 2, 5, 6, 7, 8, 9}
+    assert str(m.json_objects(sent)._jdf.queryExecution().optimizedPlan()).lower().count("end of payload") <= 2
