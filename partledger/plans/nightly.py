@@ -5,19 +5,23 @@ every order, a digest of every message payload (the queue delivers some again),
 systems under which the feeds have filed each component. A load sums up its new rows, merges them with the state,
 and commits all tables together under its name, so that a load that is repeated changes nothing.
 After any load the order fact equals one built from all rows that have arrived, late ones included.
+
+Orders meet their news once: a single pass brings the state up to date, decides which orders are in the fact, and tells
+what that changes, so that the fact and its changes are read off the new state without moving rows again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partledger import schemas
 from partledger.operators import dimensions, fold
+from partledger.operators.conform import conform_order_events
 from partledger.operators.keys import assign_keys, next_key
-from partledger.operators.order_state import folded_orders, merge_states, order_state
+from partledger.operators.order_state import STATE, combine_states, is_clear, with_news
 from partledger.plans.versions import commit, current_folders, write_tables
-from partledger.plans.warehouse import Inputs, WarehouseLoad
+from partledger.sources.messages import classify_messages, flatten_messages
 from partledger.sources.staging import materialize
 
 #: Folders of a dimension that are read as they are; with more, a load writes the table anew as one.
@@ -86,49 +90,90 @@ def _extend_dimensions(store: _Store, events: DataFrame) -> DataFrame:
     return store.read("components").join(fit, "component_name", "left_semi")
 
 
-def _number(fact_rows: DataFrame, before: DataFrame) -> DataFrame:
-    """Orders keep the key that they have; new ones are numbered after the greatest."""
-    known = fact_rows.join(before.select("order_id", "supplier_uuid"), "supplier_uuid").select(*schemas.ORDER_COLUMNS)
-    new = fact_rows.join(before, "supplier_uuid", "left_anti")
-    return known.unionByName(fold.number_orders(new, next_key(before, "order_id")).select(*schemas.ORDER_COLUMNS))
+def _new_events(store: _Store, status_log: DataFrame, order_messages: DataFrame) -> DataFrame:
+    """The new rows of both feeds as events, without messages that an earlier load has read."""
+    digest = F.unhex(F.sha2("payload", 256)).alias("payload_id")
+    messages = order_messages.select("*", digest).dropDuplicates(["payload_id"])
+    seen = store.read("payloads")
+    new = messages if seen is None else messages.join(seen, "payload_id", "left_anti")
+    events = conform_order_events(status_log, flatten_messages(classify_messages(new.drop("payload_id"))))
+    store.add(payloads=order_messages.select(digest).distinct())
+    return materialize(events.drop("raw_ordered_by"), "events")
+
+
+def _told(requester: Column, **given: Column) -> Column:
+    """The values of an order that changes are told of."""
+    return F.struct(*[(requester if c == "requester" else given.get(c, F.col(c))).alias(c) for c in COMPARED])
+
+
+def _told_by_state() -> Column:
+    return _told(F.col("first_user.requester"), status=F.col("latest.status"), status_date=F.col("latest.status_date"))
 
 
-def fact_changes(before: DataFrame, after: DataFrame, users: DataFrame) -> DataFrame:
-    """``supplier_uuid``, ``change`` and the new values of orders that differ between two states of the fact."""
-    names = users.select(F.col("user_id").alias("ordered_by"), F.col("user_name").alias("requester"))
+def _known_states(store: _Store) -> DataFrame:
+    """The state of all orders, with the ``order_id`` of those in the fact, and ``told`` where the state doesn't give it."""
+    known = store.read("order_state")
+    if known is not None and store.folders["orders"] == store.folders.get("loaded_orders"):
+        return known.select(*fold.ORDER_KEYS, *STATE, "order_id", F.when(F.lit(False), _told_by_state()).alias("told"))
+    # No load has written this fact: it is empty, or was changed since, as by merging users or restoring a backup.
+    names = store.read("users").select(F.col("user_id").alias("ordered_by"), "user_name")
+    fact = store.read("orders").join(names, "ordered_by", "left").select(
+        "comp_priority", F.col("supplier_uuid").alias("order_uuid"), "order_id", _told(F.col("user_name")).alias("told"))
+    return fact if known is None else fact.unionByName(known.select(*fold.ORDER_KEYS, *STATE), allowMissingColumns=True)
+
 
-    def told(orders: DataFrame, row: str) -> DataFrame:
-        return orders.join(names, "ordered_by", "left").select("supplier_uuid", F.struct(*COMPARED).alias(row))
+def _judged(states: DataFrame, first_key: int) -> DataFrame:
+    """``states`` with the order_id of those in the fact, and the ``change`` that this makes to it.
 
-    both = told(before, "old").join(told(after, "new"), "supplier_uuid", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
-    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
-    return both.select("supplier_uuid", change.alias("change"), *[F.col(f"new.{c}").alias(c) for c in COMPARED])
+    Orders keep the key that they have. New ones get greater keys, each task from a range of its own.
+    """
+    same_order = Window.partitionBy("order_uuid")
+    clear = states.withColumn("clear", is_clear()).select(
+        "*", F.count_if("clear").over(same_order).alias("n_clear"), F.max("told").over(same_order).alias("before"),
+        F.max("order_id").over(same_order).alias("key"))
+    loaded = F.col("clear") & (F.col("n_clear") == 1)  # an order that both feeds could load is in neither's rows
+    change = (F.when(loaded & F.col("before").isNull(), "insert").when(loaded & (F.col("before") != _told_by_state()), "update")
+              .when(F.col("told").isNotNull() & (F.col("n_clear") != 1), "delete"))
+    key = F.when(loaded, F.coalesce("key", F.lit(first_key) + F.monotonically_increasing_id()))
+    short = {"greatest": "least", "last_user": "first_user"}  # null for the same value again
+    return clear.select(*fold.ORDER_KEYS, *[F.when(F.col(c) != F.col(short[c]), F.col(c)).alias(c) if c in short else c for c in STATE],
+                        key.alias("order_id"), change.alias("change"))
+
+
+def _fact(states: DataFrame, components: DataFrame, parts: DataFrame) -> DataFrame:
+    """The order fact, read off the states of its orders."""
+    rows = states.where(F.col("order_id").isNotNull()).select(
+        *fold.ORDER_KEYS, "least.*", "order_date", "first_user.user_id", "latest.status", "latest.status_date", "order_id",
+        F.lit(True).alias("loadable"), F.lit(False).alias("in_both_feeds"))
+    return fold.resolve_fact_rows(rows, components, parts, "order_id").select(*schemas.ORDER_COLUMNS)
+
+
+def _changes(states: DataFrame) -> DataFrame:
+    """``supplier_uuid``, ``change`` and the new values of orders that the load changed, null for a delete."""
+    now = F.when(F.col("change") != "delete", _told_by_state()).alias("now")
+    return states.where(F.col("change").isNotNull()).select(F.col("order_uuid").alias("supplier_uuid"), "change", now).select(
+        "supplier_uuid", "change", *[F.col(f"now.{c}").alias(c) for c in COMPARED])
 
 
 def load_new_rows(spark: SparkSession, warehouse_root: str, load: str, status_log: DataFrame, order_messages: DataFrame) -> DataFrame:
     """Bring the warehouse up to date with newly arrived rows; return the orders that changed.
 
     ``load`` names the load: when it is already in the warehouse, nothing is read or written, and its changes
-    are returned again. See :func:`fact_changes` for the columns.
+    are returned again. They are ``supplier_uuid``, ``change`` ('insert', 'update' or 'delete') and the new values.
     """
     store = _Store(spark, warehouse_root)
     changes = f"changes of {load}"
     if changes in store.folders:
         return store.read(changes)
-    digest = F.unhex(F.sha2("payload", 256))
-    payloads = materialize(store.without_seen(order_messages.select(digest.alias("payload_id")), "payloads"), "new-payloads")
-    new_messages = order_messages.withColumn("payload_id", digest).join(payloads, "payload_id", "left_semi").drop("payload_id")
-    events = WarehouseLoad(Inputs.first_load(status_log, new_messages), materialize=True).events
-
-    before = store.read("orders")
+    first_key = next_key(store.read("orders"), "order_id")
+    known = _known_states(store)
+    events = _new_events(store, status_log, order_messages)
     components = _extend_dimensions(store, events)
-    users = store.read("users")
-    news = order_state(events, users)
-    known = store.read("order_state")
-    state = store.replace(order_state=news if known is None else merge_states(known, news))["order_state"]
-    rows = fold.resolve_fact_rows(fold.mark_cross_feed(folded_orders(state)), components, store.read("parts"))
-    orders = store.replace(orders=_number(materialize(rows, "fact-rows"), before))["orders"]
-    store.add(payloads=payloads)
-    told = store.replace(**{changes: fact_changes(before, orders, users)})[changes]
+    dealt = with_news(known, events, store.read("users"))
+    told = F.coalesce("told", F.when(F.col("order_id").isNotNull(), _told_by_state()))
+    states = store.replace(order_state=_judged(combine_states(dealt.withColumn("told", told)), first_key))["order_state"]
+    store.replace(orders=_fact(states, components, store.read("parts")))
+    changed = store.replace(**{changes: _changes(states)})[changes]
+    store.folders["loaded_orders"] = store.folders["orders"]
     commit(spark, warehouse_root, store.folders, load)
-    return told
+    return changed

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from partledger import schemas
+from partledger.operators.order_state import combine_states, with_news
 from partledger.plans import nightly, versions, view_changes
 from partledger.plans.warehouse import Inputs, WarehouseLoad, legacy_view
 
@@ -66,6 +68,28 @@ def test_loads_of_new_rows_equal_builds_from_all_rows(spark, scratch_dir):
     assert repeated.count() == changes.count() and versions.current_record(spark, scratch_dir)["number"] == record
 
 
+def test_orders_move_once_in_a_load_and_keep_the_keys_of_a_changed_fact(spark, scratch_dir):
+    def log(*orders):
+        return spark.createDataFrame([(o, "pump", "NAVIGATION", 1, 5, 7, "PENDING", when, "Ada Park") for o, when in orders], schemas.STATUS_LOG)
+
+    messages = spark.createDataFrame([], schemas.ORDER_MESSAGES)
+    nightly.start_warehouse(spark, scratch_dir, *[spark.createDataFrame([], s) for s in (schemas.COMPONENTS, schemas.KNOWN_PARTS, schemas.USERS)])
+    nightly.load_new_rows(spark, scratch_dir, "first", log(("a", DAY), ("b", DAY)), messages)
+    store = nightly._Store(spark, scratch_dir)
+    events = WarehouseLoad(Inputs.first_load(log(("a", DAY)), messages)).events
+    plan = nightly._judged(combine_states(with_news(nightly._known_states(store), events, store.read("users"))), 1)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(order_uuid#\d+, \d+\)", plan)) == 1 and "Join" not in plan.replace("BroadcastHashJoin", "")
+
+    # Another job gives order a a new key, and adds one that the feeds don't know.
+    orders = store.read("orders").withColumn("order_id", F.when(F.col("supplier_uuid") == "a", 1 << 50).otherwise(F.col("order_id")))
+    other = orders.where("supplier_uuid = 'a'").withColumns({"supplier_uuid": F.lit("z"), "order_id": F.lit(1 << 51)})
+    versions.commit(spark, scratch_dir, store.folders | versions.write_tables(scratch_dir, {"orders": orders.unionByName(other)})[0])
+    changes = nightly.load_new_rows(spark, scratch_dir, "second", log(("b", DAY + dt.timedelta(1)), ("c", DAY)), messages)
+    assert {r["supplier_uuid"]: r["change"] for r in changes.collect()} == {"b": "update", "c": "insert", "z": "delete"}
+    keys = {r["supplier_uuid"]: r["order_id"] for r in versions.current_tables(spark, scratch_dir)["orders"].collect()}
+    assert keys.keys() == {"a", "b", "c"} and keys["a"] == 1 << 50 and keys["c"] > 1 << 51
+
+
 def test_view_changes_lead_from_the_old_view_to_the_new(spark, scratch_dir):
     def tables(users, orders):
         return {"components": spark.createDataFrame([(1, "pump", "NAVIGATION")], schemas.COMPONENTS),
